@@ -1,0 +1,6 @@
+-- Exact polygon counts per biome and year; the quantile columns are checked within tolerance
+-- by the tests, so only the counts are stated here.
+WITH cur AS (SELECT DISTINCT ON (uid) * FROM yearly_deforestation ORDER BY uid, updated_at DESC),
+c AS (SELECT *, CAST(substr(class_name, 2, 4) AS INTEGER) AS year FROM cur
+      WHERE regexp_full_match(class_name, 'd[0-9]{4}') AND area_km IS NOT NULL)
+SELECT biome, year, count(*) AS polygons FROM c GROUP BY biome, year
