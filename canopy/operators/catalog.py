@@ -27,6 +27,14 @@ class LookupFailed(RuntimeError):
     """A lookup that must match exactly one row matched none or several."""
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Cache a small, configuration-sized result (one row per requested biome, year or layer)
+    and compute it once, so the checks and joins that follow do not re-run its lineage."""
+    df = df.cache()
+    df.count()
+    return df
+
+
 def require_none(df: DataFrame, message: str) -> None:
     """Fail with ``message`` and a few offending rows when ``df`` is not empty."""
     bad = df.limit(5).collect()
@@ -72,6 +80,7 @@ def requested_biomes(job_config: DataFrame, known=KNOWN_BIOMES, fail_if_none: bo
         F.when(is_known, F.col("s.years")).alias("years"),
         F.when(is_known, F.col("s.lois")).alias("lois"),
     )
+    out = settle(out)
     if fail_if_none and out.where(F.col("status") == "ok").isEmpty():
         raise LookupFailed("no requested biome is known and configured")
     return out
@@ -101,8 +110,8 @@ def dataset_lookup(resolved: DataFrame, dataset: DataFrame, prefix: str = DATASE
         "pattern", F.concat(F.lit(prefix), F.upper("biome")))
     matched = jobs.join(F.broadcast(dataset.select("id", "name")),
                         F.ilike(F.col("name"), F.col("pattern")), "left")
-    out = matched.groupBy("biome").agg(
-        F.min("id").alias("id_data"), F.count("id").cast("int").alias("matches"))
+    out = settle(matched.groupBy("biome").agg(
+        F.min("id").alias("id_data"), F.count("id").cast("int").alias("matches")))
     if check:
         require_none(out.where(F.col("matches") != 1),
                      "each biome needs exactly one dataset named by the convention")
@@ -121,8 +130,8 @@ def period_bounds(resolved: DataFrame, lookup: DataFrame, period: DataFrame,
     matched = items.join(
         F.broadcast(period.select("id_data", "end_date", "start_date")),
         ["id_data", "end_date"], "left")
-    out = matched.groupBy("biome", "year", "end_date").agg(
-        F.count("start_date").alias("n"), F.min("start_date").alias("start_date"))
+    out = settle(matched.groupBy("biome", "year", "end_date").agg(
+        F.count("start_date").alias("n"), F.min("start_date").alias("start_date")))
     if check:
         require_none(out.where(F.col("n") != 1),
                      "each year needs exactly one period ending on 31 July")
@@ -135,8 +144,8 @@ def period_id_lookup(bounds: DataFrame, lookup: DataFrame, period: DataFrame,
     items = bounds.join(lookup.select("biome", "id_data"), "biome")
     matched = items.join(F.broadcast(period.select("id", "id_data", "start_date", "end_date")),
                          ["id_data", "start_date", "end_date"], "left")
-    out = matched.groupBy("biome", "year").agg(
-        F.count("id").alias("n"), F.min("id").alias("id_period"))
+    out = settle(matched.groupBy("biome", "year").agg(
+        F.count("id").alias("n"), F.min("id").alias("id_period")))
     if check:
         require_none(out.where(F.col("n") != 1), "each year needs exactly one period id")
     return out.select("biome", "year", "id_period")
@@ -148,9 +157,9 @@ def class_id_lookup(lookup: DataFrame, dataset_class: DataFrame, land_class: Dat
     cls = land_class.where(F.col("name") == class_name).select(F.col("id").alias("id_class"))
     links = dataset_class.join(F.broadcast(cls), "id_class").select(
         F.col("id").alias("link"), "id_data")
-    out = (lookup.select("biome", "id_data").join(F.broadcast(links), "id_data", "left")
-           .groupBy("biome").agg(F.count("link").alias("n"),
-                                 F.min("link").alias("id_data_class")))
+    out = settle(lookup.select("biome", "id_data").join(F.broadcast(links), "id_data", "left")
+                 .groupBy("biome").agg(F.count("link").alias("n"),
+                                       F.min("link").alias("id_data_class")))
     if check:
         require_none(out.where(F.col("n") != 1),
                      f"each dataset needs exactly one link to class {class_name!r}")
@@ -179,7 +188,7 @@ def next_period(resolved: DataFrame, period: DataFrame, check: bool = True) -> D
               .when(F.col("max_end_date").isNotNull()
                     & (F.col("year") > F.year("max_end_date")), "added")
               .otherwise("failed"))
-    step = joined.withColumn("action", action)
+    step = settle(joined.withColumn("action", action))
     if check:
         require_none(step.where(F.col("action") == "failed"),
                      "ingest year is before the dataset's latest period or it has no periods")

@@ -40,9 +40,15 @@ def source_extract(source: DataFrame, biome: str, year: int) -> DataFrame:
 
 
 def extract_jobs(source: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Rows of the source matching each job's biome and clearing class ('d' + year)."""
+    """Rows of the source matching each job's biome and clearing class ('d' + year). The
+    (configuration-sized) key lists also go into the scan as IN filters, so Parquet skips row
+    groups of other biomes and classes."""
     keys = jobs.select("biome", "year").withColumn("class_name", clearing_class(F.col("year")))
-    return source.join(F.broadcast(keys), ["biome", "class_name"])
+    pairs = keys.select("biome", "class_name").distinct().collect()
+    biomes = sorted({r.biome for r in pairs})
+    classes = sorted({r.class_name for r in pairs})
+    narrowed = source.where(F.col("biome").isin(biomes) & F.col("class_name").isin(classes))
+    return narrowed.join(F.broadcast(keys), ["biome", "class_name"])
 
 
 def contract_verdict(srid: Column, geom: Column) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from canopy import session
 from canopy.functions import geometry as G
 
 #: Default grid cell edge in degrees for polygon-to-zone joins.
@@ -113,11 +114,13 @@ def repaired_zones(zone: DataFrame) -> DataFrame:
     z = zone.where(F.col("geom").isNotNull()).select(
         "gid", "name", G.repair(F.col("geom")).alias("zgeom"))
     z = z.withColumn("_i", G.describe(F.col("zgeom")))
-    return (z.where(F.col("zgeom").isNotNull() & ~F.col("_i.empty"))
-            .select("gid", "name", "zgeom",
-                    F.col("_i.xmin").alias("zxmin"), F.col("_i.ymin").alias("zymin"),
-                    F.col("_i.xmax").alias("zxmax"), F.col("_i.ymax").alias("zymax"),
-                    F.col("_i.area").alias("zarea")))
+    out = (z.where(F.col("zgeom").isNotNull() & ~F.col("_i.empty"))
+           .select("gid", "name", "zgeom",
+                   F.col("_i.xmin").alias("zxmin"), F.col("_i.ymin").alias("zymin"),
+                   F.col("_i.xmax").alias("zxmax"), F.col("_i.ymax").alias("zymax"),
+                   F.col("_i.area").alias("zarea")))
+    # Zone layers are fixed-size; repair them once per job, not once per use.
+    return session.cut_lineage(out)
 
 
 def zone_candidates(polys: DataFrame, zones: DataFrame, cell_size: float = ZONE_CELL_SIZE,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canopy import session
 from canopy.functions import geometry as G
 from canopy.operators import catalog as C
 from canopy.operators import source as S
@@ -67,23 +68,27 @@ def extract(wh: Warehouse, jobs: DataFrame) -> DataFrame:
 
 def stage(wh: Warehouse, jobs: DataFrame, max_vertices: int = MAX_VERTICES) -> dict:
     """Extract, validate, number, stage and subdivide the (biome, year) of each job row.
-    ``jobs`` has biome, year and source_table. Returns staged and piece counts per key."""
+    ``jobs`` has biome, year and source_table. Returns staged and piece counts per key.
+
+    The checked extract and the pieces are each materialized once (a reliable checkpoint), so
+    counting and writing them does not repeat the scan or the geometry work."""
     keys = [(r.biome, int(r.year)) for r in jobs.select("biome", "year").distinct().collect()]
-    checked = extract(wh, jobs)
+    checked = session.cut_lineage(extract(wh, jobs))
+    per_key = {(r.biome, r.year): (r.good, r.bad) for r in checked.groupBy("biome", "year").agg(
+        F.count(F.when(F.col("verdict") == "ok", 1)).alias("good"),
+        F.count(F.when(F.col("verdict") != "ok", 1)).alias("bad")).collect()}
     bad = checked.where(F.col("verdict") != "ok")
-    bad_counts = {(r.biome, r.year): r["count"]
-                  for r in bad.groupBy("biome", "year").count().collect()}
     wh.replace_partitions(bad.select(*S.SOURCE_COLUMNS, "year", "verdict"), "quarantine", keys,
-                          bad_counts)
+                          {k: v[1] for k, v in per_key.items()})
     good = checked.where(F.col("verdict") == "ok").drop("verdict")
     staged = staged_rows(S.assign_gid(good))
-    staged_counts = {(r.biome, r.year): r["count"]
-                     for r in good.groupBy("biome", "year").count().collect()}
+    staged_counts = {k: v[0] for k, v in per_key.items()}
     wh.replace_partitions(staged, "staged", keys, staged_counts)
     written = wh.staged().join(
-        wh.spark.createDataFrame(keys, "biome string, year int"), ["biome", "year"],
+        F.broadcast(wh.spark.createDataFrame(keys, "biome string, year int")), ["biome", "year"],
         "left_semi")
-    pieces = piece_ids(subdivide(written, max_vertices)).select(*TB.PIECES_SCHEMA.names)
+    pieces = session.cut_lineage(
+        piece_ids(subdivide(written, max_vertices)).select(*TB.PIECES_SCHEMA.names))
     piece_counts = {(r.biome, r.year): r["count"]
                     for r in pieces.groupBy("biome", "year").count().collect()}
     wh.replace_partitions(pieces, "pieces", keys, piece_counts)
