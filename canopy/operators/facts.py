@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from canopy.functions import geometry as G
 
@@ -17,17 +18,27 @@ FACT_COLUMNS = ("id_period", "id_data_loi_loinames", "id_data_class", "created_a
                 "gid_polygon", "geom")
 
 
+def _surrogate(col: str, dtype) -> F.Column:
+    """Non-null stand-in for a key column in which nulls compare equal: (is null, value)."""
+    default = F.lit("") if isinstance(dtype, T.StringType) else F.lit(0).cast(dtype)
+    return F.struct(F.col(col).isNull().alias("n"), F.coalesce(F.col(col), default).alias("v"))
+
+
 def new_facts(candidates: DataFrame, existing: DataFrame, key=FACT_KEY) -> DataFrame:
     """Candidates whose key is not in ``existing``, one per distinct key (nulls compare equal).
-    Only the key columns of ``existing`` are read."""
+
+    Keys are replaced by non-null surrogates, so the de-duplication and the anti-join hash on
+    the same columns and the candidates are shuffled once. Only the key columns of
+    ``existing`` are read."""
     key = list(key)
-    cands = candidates.dropDuplicates(key)
-    old = existing.select(*[F.col(k).alias(f"_o_{k}") for k in key]).distinct()
-    cond = None
-    for k in key:
-        c = F.col(k).eqNullSafe(F.col(f"_o_{k}"))
-        cond = c if cond is None else cond & c
-    return cands.join(old, cond, "left_anti")
+    types = {f.name: f.dataType for f in candidates.schema.fields}
+    names = [f"_k{i}" for i in range(len(key))]
+    cands = candidates
+    for name, k in zip(names, key):
+        cands = cands.withColumn(name, _surrogate(k, types[k]))
+    cands = cands.dropDuplicates(names)
+    old = existing.select(*[_surrogate(k, types[k]).alias(n) for n, k in zip(names, key)])
+    return cands.join(old, names, "left_anti").drop(*names)
 
 
 def with_hash(df: DataFrame) -> DataFrame:

@@ -67,7 +67,11 @@ def candidate_facts(wh: Warehouse, r: Resolved, run_ts: dt.datetime,
                     cell_size: float = SP.ZONE_CELL_SIZE) -> DataFrame:
     """One row per piece and eligible zone link of every work item, before the append."""
     items = r.plan.select("biome", "year", F.col("id_loi").cast("long"), "id_period")
-    pieces = (wh.pieces().select("biome", "year", "fid", "geom", *SP.BOX)
+    keys = items.select("biome", "year").distinct().collect()
+    pieces = (wh.pieces()
+              .where(F.col("biome").isin(sorted({k.biome for k in keys}))
+                     & F.col("year").isin(sorted({k.year for k in keys})))
+              .select("biome", "year", "fid", "geom", *SP.BOX)
               .join(F.broadcast(items.select("biome", "year").distinct()), ["biome", "year"],
                     "left_semi")
               .join(F.broadcast(items), ["biome", "year"]))
