@@ -90,8 +90,15 @@ class LatestVersionStream:
         derived = session.cut_lineage(derived)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.current_path))
-        (derived.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.derived_path))
+        filled = {r.bucket for r in derived.select("bucket").distinct().collect()}
+        if filled:
+            (derived.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(self.derived_path))
+        body = derived.drop("bucket").schema
+        for b in sorted(set(buckets) - filled):
+            # every derived row of this bucket moved out: the bucket ends up empty
+            (self.spark.createDataFrame([], body).write.mode("overwrite")
+             .parquet(f"{self.derived_path}/bucket={b}"))
 
     def start(self, checkpoint: str, files_per_trigger: int = 1, available_now: bool = True):
         reader = (self.spark.readStream.schema(TB.SCHEMAS["yearly_deforestation"])
