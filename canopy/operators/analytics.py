@@ -148,7 +148,7 @@ def loss_forecast(zya: DataFrame, first: int = 2015, last: int = 2024,
     return stats.select(
         "biome", "id_loi", "gid", slope.alias("slope"),
         F.greatest(intercept + slope * F.lit(float(target)), F.lit(0.0)).alias("forecast"),
-        F.when(sst > F.lit(1e-300), ssr / sst).alias("r2"))
+        F.when(sst > F.lit(1e-12) * F.col("syy"), ssr / sst).alias("r2"))
 
 
 def majority_zone(polys: DataFrame, shapes: DataFrame,

@@ -28,11 +28,10 @@ class LookupFailed(RuntimeError):
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Cache a small, configuration-sized result (one row per requested biome, year or layer)
-    and compute it once, so the checks and joins that follow do not re-run its lineage."""
-    df = df.cache()
-    df.count()
-    return df
+    """Compute a configuration-sized result once (one row per requested biome, year or layer;
+    bounded by the job configuration, never by the data) and keep it as a local relation, so
+    the checks and joins that follow do not re-run its lineage and always broadcast it."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
 def require_none(df: DataFrame, message: str) -> None:

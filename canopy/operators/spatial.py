@@ -148,12 +148,61 @@ def overlay_pairs(cands: DataFrame) -> DataFrame:
     return out.withColumnRenamed("geom", "ogeom").withColumnRenamed("_src", "geom")
 
 
-def self_pairs(polys: DataFrame, cell_size: float = POLYGON_CELL_SIZE, on=()) -> DataFrame:
-    """Pairs of different rows (uid_a < uid_b) of one polygon table with intersecting boxes.
+#: Target polygons per cell of the adaptive grid used for polygon-to-polygon joins.
+CELL_TARGET = 64
+#: Deepest refinement of a coarse cell (each level halves the cell edge).
+MAX_LEVEL = 10
+
+
+def _adaptive_cells(df: DataFrame, names, cell_size: float, levels: DataFrame) -> DataFrame:
+    """Explode boxes to fine cells: for every coarse cell a box overlaps, the fine cells of that
+    coarse cell's level that the box overlaps. ``levels``: (_gx, _gy, _lvl)."""
+    s = F.lit(float(cell_size))
+    x0, y0, x1, y1 = (F.col(n) for n in names)
+    coarse = (df.where(x0.isNotNull())
+              .withColumn("_gx", F.explode(F.sequence(F.floor(x0 / s), F.floor(x1 / s))))
+              .withColumn("_gy", F.explode(F.sequence(F.floor(y0 / s), F.floor(y1 / s)))))
+    with_level = coarse.join(levels, ["_gx", "_gy"], "left").withColumn(
+        "_lvl", F.coalesce(F.col("_lvl"), F.lit(0)))
+    fine = s / F.pow(F.lit(2.0), F.col("_lvl"))
+    span = F.pow(F.lit(2), F.col("_lvl")).cast("long")
+    lo_x = F.greatest(F.floor(x0 / fine), F.col("_gx") * span)
+    hi_x = F.least(F.floor(x1 / fine), (F.col("_gx") + 1) * span - 1)
+    lo_y = F.greatest(F.floor(y0 / fine), F.col("_gy") * span)
+    hi_y = F.least(F.floor(y1 / fine), (F.col("_gy") + 1) * span - 1)
+    return (with_level.withColumn("_cx", F.explode(F.sequence(lo_x, hi_x)))
+            .withColumn("_cy", F.explode(F.sequence(lo_y, hi_y))))
+
+
+def self_pairs(polys: DataFrame, cell_size: float = POLYGON_CELL_SIZE, on=(),
+               target: int = CELL_TARGET) -> DataFrame:
+    """Pairs of different rows (uid < b_uid) of one polygon table with intersecting boxes.
+
+    Both sides are large, so nothing is broadcast. To keep a dense spot from producing all
+    pairs of a crowded cell in one task, coarse cells are refined where they are crowded:
+    a cell holding n polygons is cut into 4^k sub-cells with 4^k >= n / target (at most
+    ``MAX_LEVEL`` levels). A pair is kept in the fine cell holding the lower-left corner of its
+    box intersection, which both boxes cover, so it is emitted exactly once.
 
     Right-side columns are renamed with a ``b_`` prefix; the pair keeps ``uid``/``b_uid``."""
+    s = float(cell_size)
+    counts = (_cells(polys.select(*BOX), BOX, s)
+              .groupBy(F.col("_cx").alias("_gx"), F.col("_cy").alias("_gy"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    level = F.least(F.lit(MAX_LEVEL), F.greatest(F.lit(0), F.ceil(
+        F.log(F.col("_n") / F.lit(float(target))) / F.log(F.lit(4.0))))).cast("int")
+    levels = counts.where(F.col("_n") > target).select("_gx", "_gy", level.alias("_lvl"))
+    levels = broadcast_if_small(session.cut_lineage(levels))
     keep = [c for c in polys.columns if c not in BOX]
     right = polys.select(*on, *[F.col(c).alias(f"b_{c}") for c in keep if c not in on],
                          *[F.col(a).alias(b) for a, b in zip(BOX, ZBOX)])
-    pairs = box_pairs(polys, right, cell_size, on, broadcast_right=False)
-    return pairs.where(F.col("uid") < F.col("b_uid"))
+    lc = _adaptive_cells(polys, BOX, s, levels)
+    rc = _adaptive_cells(right, ZBOX, s, levels).drop("_gx", "_gy")
+    joined = lc.join(rc, [*on, "_lvl", "_cx", "_cy"])
+    fine = F.lit(s) / F.pow(F.lit(2.0), F.col("_lvl"))
+    overlap = ((F.col("xmin") <= F.col("zxmax")) & (F.col("zxmin") <= F.col("xmax"))
+               & (F.col("ymin") <= F.col("zymax")) & (F.col("zymin") <= F.col("ymax")))
+    home = ((F.floor(F.greatest(F.col("xmin"), F.col("zxmin")) / fine) == F.col("_cx"))
+            & (F.floor(F.greatest(F.col("ymin"), F.col("zymin")) / fine) == F.col("_cy")))
+    return (joined.where(overlap & home & (F.col("uid") < F.col("b_uid")))
+            .drop("_gx", "_gy", "_lvl", "_cx", "_cy"))

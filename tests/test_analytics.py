@@ -125,3 +125,20 @@ def test_publish_writes_in_order_and_records(spark, data_root):
     assert out == list(P.ORDER)
     assert wh.control().where("stage = 'publish' AND run_ts = '2030-01-01'").count() > 0
     assert P.publish(wh, ts).count() == 0
+
+
+@pytest.mark.parametrize("target", [1, 2, 1000])
+def test_self_pairs_do_not_depend_on_refinement(spark, small, target):
+    from canopy.operators import spatial as SP
+    _, polys = small
+    base = polys.select("uid", "biome", "year", "geom", *SP.BOX)
+    a = base.select("uid", "biome", "year", *SP.BOX)
+    b = base.select(F.col("uid").alias("u2"), F.col("biome").alias("b2"),
+                    F.col("year").alias("y2"), *[F.col(c).alias(z) for c, z in zip(SP.BOX, SP.ZBOX)])
+    brute = sorted((r.uid, r.u2) for r in a.crossJoin(b).where(
+        (F.col("uid") < F.col("u2")) & (F.col("biome") == F.col("b2")) & (F.col("year") == F.col("y2"))
+        & (F.col("xmin") <= F.col("zxmax")) & (F.col("zxmin") <= F.col("xmax"))
+        & (F.col("ymin") <= F.col("zymax")) & (F.col("zymin") <= F.col("ymax"))).collect())
+    got = sorted((r.uid, r.b_uid) for r in SP.self_pairs(base, 0.25, ("biome", "year"), target)
+                 .select("uid", "b_uid").collect())
+    assert got == brute
