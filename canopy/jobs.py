@@ -706,3 +706,14 @@ def streaming_features(spark: SparkSession, root: str, warehouse: str | None = N
     from canopy.streaming import features_stream
     wh = _wh(spark, root, warehouse)
     return features_stream.run_to_completion(wh)
+
+
+def scene_year_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Clearing per satellite scene and year, with the scene's share of its biome-year."""
+    cur = S.latest_source_revision(_t(spark, root).yearly_deforestation)
+    return A.scene_year_totals(A.clearing_rows(cur))
+
+
+def revision_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What revised deliveries changed: class, delivered area or shape, per biome and year."""
+    return A.revision_changes(_t(spark, root).yearly_deforestation)

@@ -403,3 +403,30 @@ def duplicate_polygons(current: DataFrame) -> DataFrame:
     b = keyed.select(F.col("uid").alias("uid_b"), F.col("class_name").alias("cb"), "k")
     return (a.join(b, "k").where(F.col("uid_a") < F.col("uid_b"))
             .select("uid_a", "uid_b", (F.col("ca") == F.col("cb")).alias("same_class")))
+
+
+def scene_year_totals(clearing: DataFrame) -> DataFrame:
+    """Clearing polygons, delivered area and share of the biome-year per satellite scene and
+    mapping year; a scene holding a large share points at a hot spot or a delivery problem."""
+    per = clearing.groupBy("biome", "scene_id", "year").agg(
+        F.count(F.lit(1)).alias("polygons"),
+        F.sum(F.coalesce(F.col("area_km"), F.lit(0.0))).alias("reported_km2"))
+    w = Window.partitionBy("biome", "year")
+    return per.withColumn("share", F.col("polygons") / F.sum("polygons").over(w))
+
+
+def revision_changes(source: DataFrame) -> DataFrame:
+    """Per biome and year of the revised version: how many revisions changed the class, the
+    delivered area or the geometry bytes of a polygon, compared with its previous version."""
+    versions = source.dropDuplicates(["uid", "updated_at"]).select(
+        "uid", "biome", "class_name", "area_km", "updated_at", F.md5(F.col("geom")).alias("_h"))
+    w = Window.partitionBy("uid").orderBy("updated_at")
+    prev = versions.select(
+        "*", F.lag("class_name").over(w).alias("_pc"), F.lag("area_km").over(w).alias("_pa"),
+        F.lag("_h").over(w).alias("_ph"), F.lag("updated_at").over(w).alias("_pt"))
+    revised = prev.where(F.col("_pt").isNotNull()).withColumn("year", F.year("updated_at"))
+    return revised.groupBy("biome", "year").agg(
+        F.count(F.lit(1)).alias("revisions"),
+        F.count(F.when(~F.col("class_name").eqNullSafe(F.col("_pc")), 1)).alias("class_changed"),
+        F.count(F.when(~F.col("area_km").eqNullSafe(F.col("_pa")), 1)).alias("area_changed"),
+        F.count(F.when(~F.col("_h").eqNullSafe(F.col("_ph")), 1)).alias("shape_changed"))
