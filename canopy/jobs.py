@@ -24,7 +24,7 @@ from canopy.plans import control as CT
 from canopy.plans import features as FB
 from canopy.plans import ingest as I
 from canopy.plans import publish as P
-from canopy.plans.store import Warehouse
+from canopy.plans.store import Warehouse, has_data
 from canopy.sources import tables as TB
 
 
@@ -210,8 +210,7 @@ def latest_source_revision(spark: SparkSession, root: str,
     return spark.read.parquet(path)
 
 
-def _exists(spark, path):
-    from canopy.plans.store import has_data
+def _exists(spark: SparkSession, path: str) -> bool:
     return has_data(spark, path)
 
 

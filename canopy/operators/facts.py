@@ -41,10 +41,6 @@ def new_facts(candidates: DataFrame, existing: DataFrame, key=FACT_KEY) -> DataF
     return cands.join(old, names, "left_anti").drop(*names)
 
 
-def with_hash(df: DataFrame) -> DataFrame:
-    return df.withColumn("_h", F.md5(F.col("geom")))
-
-
 def duplicate_facts(features: DataFrame, key=FACT_KEY) -> DataFrame:
     row = F.struct(F.col("created_at"), F.col("geom").isNull(), F.md5(F.col("geom")))
     return (features.groupBy(*key)

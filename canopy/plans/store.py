@@ -84,9 +84,6 @@ class Warehouse:
         written = self._read_or_empty("features", FEATURES_OUT_SCHEMA)
         return self.inputs.features.unionByName(written.select(*TB.SCHEMAS["features"].names))
 
-    def written_features(self) -> DataFrame:
-        return self._read_or_empty("features", FEATURES_OUT_SCHEMA)
-
     def control(self) -> DataFrame:
         added = self._read_or_empty("control", TB.SCHEMAS["control"])
         return self.inputs.control.unionByName(added)

@@ -139,3 +139,45 @@ def test_incremental_refresh_restarts_without_repeats(spark, wh):
     assert {r.stage for r in first} <= {"ingest", "features"}
     again = CT.incremental_refresh(wh, wh.inputs.job_config, RUN + dt.timedelta(days=1))
     assert again.count() == 0
+
+
+def test_replace_period_facts_keeps_other_rows(spark, wh):
+    from canopy.functions import geometry as G
+    from canopy.plans import control as CT
+    p = wh.period().join(wh.inputs.dataset.where("name = 'PRODES CERRADO'").select(
+        F.col("id").alias("id_data")), "id_data").where("end_date = '2023-07-31'").first().id
+    before = wh.features()
+    other = before.where(f"id_period <> {p} OR id_period IS NULL").select(
+        "id_period", "id_data_loi_loinames", "gid_polygon", F.md5("geom").alias("h"))
+    table = CT.replace_period_facts(wh, "cerrado", 2023, [1, 2, 3, 4], RUN)
+    period = table.where(F.col("created_at") == F.lit(RUN)).select("id_period").distinct().collect()
+    assert [r.id_period for r in period] == [p]
+    kept = table.where(f"id_period <> {p}").select(
+        "id_period", "id_data_loi_loinames", "gid_polygon", F.md5("geom").alias("h"))
+    assert sorted(kept.collect()) == sorted(other.collect())
+    again = CT.replace_period_facts(wh, "cerrado", 2023, [1, 2, 3, 4], RUN)
+    cols = ["id_period", "id_data_loi_loinames", "id_data_class", "gid_polygon"]
+    assert sorted(again.select(*cols).collect()) == sorted(table.select(*cols).collect())
+    assert table.where(F.abs(G.area("geom") - F.col("area")) > 1e-12).count() == 0
+
+
+def test_quarantine_and_staged_cover_the_extract(spark, wh):
+    from canopy.operators import source as S
+    I.ingest(wh, wh.inputs.job_config)
+    jobs_df = C.resolved_biomes(wh.inputs.job_config).select("biome", "year")
+    extract = S.extract_jobs(wh.source(), jobs_df).count()
+    quarantined = spark.read.parquet(wh.path("quarantine")).count()
+    assert wh.staged().count() + quarantined == extract
+    verdicts = {r.verdict for r in spark.read.parquet(wh.path("quarantine")).collect()}
+    assert verdicts <= {"bad_srid", "bad_type", "unparseable"}
+
+
+def test_period_files_hold_iso_dates(spark, wh):
+    import glob
+    import json
+    out = jobs.export_periods(spark, wh.root, wh.dir)
+    assert out.count() > 0
+    files = glob.glob(f"{wh.path('publish/periods')}/id_data_=*/*.json")
+    record = json.loads(open(files[0]).readline())
+    first = record["periods"][0]
+    assert len(first["end_date"]) == 10 and first["end_date"][4] == "-"
