@@ -142,3 +142,20 @@ def test_self_pairs_do_not_depend_on_refinement(spark, small, target):
     got = sorted((r.uid, r.b_uid) for r in SP.self_pairs(base, 0.25, ("biome", "year"), target)
                  .select("uid", "b_uid").collect())
     assert got == brute
+
+
+def test_bbox_join_equals_plain_box_test(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    t = TB.Tables(spark, root)
+    got = sorted((r.uid, r.updated_at, r.gid) for r in jobs.bbox_join(spark, root, 1).collect())
+    polys = jobs._polygon_rows(t)
+    zones = (t.zone.where(F.col("geom").isNotNull())
+             .join(t.zone_layer.where("id_loi = 1").select(F.col("gid_loinames").alias("gid")),
+                   "gid", "left_semi")
+             .select("gid", G.describe("geom").alias("d")).where(~F.col("d.empty")))
+    brute = polys.crossJoin(zones).where(
+        (F.col("xmin") <= F.col("d.xmax")) & (F.col("d.xmin") <= F.col("xmax"))
+        & (F.col("ymin") <= F.col("d.ymax")) & (F.col("d.ymin") <= F.col("ymax")))
+    expected = sorted((r.uid, r.updated_at, r.gid) for r in brute.select(
+        "uid", "updated_at", "gid").collect())
+    assert got == expected
