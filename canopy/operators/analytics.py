@@ -260,15 +260,21 @@ def polygon_clusters(polys: DataFrame, cell_size: float = SP.POLYGON_CELL_SIZE,
     edges = session.cut_lineage(edges.unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
     labels = session.cut_lineage(nodes.select("uid", F.col("uid").alias("label")))
-    for _ in range(max_rounds):
+    cached = None
+    for round_no in range(max_rounds):
         offered = (edges.join(labels.withColumnRenamed("uid", "src"), "src")
                    .groupBy("dst").agg(F.min("label").alias("offer")))
         updated = (labels.join(offered.withColumnRenamed("dst", "uid"), "uid", "left")
                    .select("uid", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_moved")))
-        updated = session.cut_lineage(updated)
+                           (F.col("offer") < F.col("label")).alias("_moved"))).cache()
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")
+        if round_no % 4 == 3:
+            # bound the recomputation a lost executor can cause
+            labels = session.cut_lineage(labels)
+        if cached is not None:
+            cached.unpersist()
+        cached = updated
         if moved == 0:
             break
     sizes = labels.join(nodes, "uid").groupBy("label").agg(

@@ -66,6 +66,10 @@ def warehouse_dir(spark: SparkSession, warehouse: str | None = None) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (survives lost executors)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage through a table written once to the shared checkpoint folder, and read it
+    back. Unlike ``DataFrame.checkpoint``, which computes the plan once to count it and again to
+    save it, this computes the plan a single time; the files survive lost executors."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/canopy-cut-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
