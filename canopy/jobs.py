@@ -112,10 +112,16 @@ def latest_period(spark: SparkSession, root: str) -> DataFrame:
     return C.latest_period(_t(spark, root).period)
 
 
-def next_period(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each biome's ingest year needs a new period (not written)."""
-    t = _t(spark, root)
-    return C.next_period(C.resolved_biomes(t.job_config), t.period)
+def next_period(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Whether each biome's ingest year needs a new period; added periods are appended to the
+    period table, so a rerun finds them and adds nothing."""
+    wh = _wh(spark, root, warehouse)
+    decided = C.next_period(C.resolved_biomes(wh.inputs.job_config), wh.period())
+    added = decided.where(F.col("action") == "added").select("id", "id_data", "start_date",
+                                                             "end_date")
+    if not added.isEmpty():
+        wh.append(added, "period_added")
+    return decided
 
 
 def _period_ids(t: TB.Tables):
@@ -191,10 +197,15 @@ def source_extract(spark: SparkSession, root: str, biome: str = "amazon",
     return S.source_extract(_t(spark, root).yearly_deforestation, biome, year)
 
 
-def geometry_contract(spark: SparkSession, root: str) -> DataFrame:
-    """Contract verdict of every source row."""
-    return S.geometry_contract(_t(spark, root).yearly_deforestation).select(
-        "uid", "updated_at", "verdict")
+def geometry_contract(spark: SparkSession, root: str, warehouse: str | None = None
+                      ) -> DataFrame:
+    """Contract verdict of every source row; rows that break the contract are written with all
+    their columns to the quarantine table."""
+    wh = _wh(spark, root, warehouse)
+    checked = session.cut_lineage(S.geometry_contract(wh.source()))
+    checked.where(F.col("verdict") != "ok").write.mode("overwrite").parquet(
+        wh.path("quarantine_contract"))
+    return checked.select("uid", "updated_at", "verdict")
 
 
 def latest_source_revision(spark: SparkSession, root: str,

@@ -250,8 +250,12 @@ def overlapping_polygons(polys: DataFrame,
 
 def polygon_clusters(polys: DataFrame, cell_size: float = SP.POLYGON_CELL_SIZE,
                      max_rounds: int = 1000) -> DataFrame:
-    """Connected components of polygons whose closed shapes share a point, per biome and year,
-    by iterative minimum-label propagation over the touching pairs."""
+    """Connected components of polygons whose closed shapes share a point, per biome and year.
+
+    Only polygons with at least one touching neighbour take part; each round hooks every node
+    to the smallest label among its neighbours and then shortcuts labels (label of the label),
+    which shortens long chains quickly. Labels only decrease and stay inside a component, so
+    the final label is the smallest uid of the component."""
     nodes = polys.select("uid", "biome", "year", "geom_area")
     pairs = SP.self_pairs(polys.select("uid", "biome", "year", "geom", *SP.BOX), cell_size,
                           on=("biome", "year"))
@@ -259,14 +263,21 @@ def polygon_clusters(polys: DataFrame, cell_size: float = SP.POLYGON_CELL_SIZE,
         F.col("uid").alias("src"), F.col("b_uid").alias("dst"))
     edges = session.cut_lineage(edges.unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
-    labels = session.cut_lineage(nodes.select("uid", F.col("uid").alias("label")))
+    labels = session.cut_lineage(
+        edges.select(F.col("src").alias("uid")).distinct().withColumn("label", F.col("uid")))
     cached = None
     for round_no in range(max_rounds):
         offered = (edges.join(labels.withColumnRenamed("uid", "src"), "src")
                    .groupBy("dst").agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered.withColumnRenamed("dst", "uid"), "uid", "left")
-                   .select("uid", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_moved"))).cache()
+        hooked = (labels.join(offered.withColumnRenamed("dst", "uid"), "uid", "left")
+                  .select("uid", "label",
+                          F.least("label", F.coalesce("offer", "label")).alias("hook")))
+        parent = hooked.select(F.col("uid").alias("hook"), F.col("label").alias("up"))
+        updated = (hooked.join(parent, "hook", "left")
+                   .select("uid", F.least("hook", F.coalesce("up", "hook")).alias("new"),
+                           "label")
+                   .select("uid", F.col("new").alias("label"),
+                           (F.col("new") < F.col("label")).alias("_moved"))).cache()
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")
         if round_no % 4 == 3:
@@ -277,9 +288,11 @@ def polygon_clusters(polys: DataFrame, cell_size: float = SP.POLYGON_CELL_SIZE,
         cached = updated
         if moved == 0:
             break
-    sizes = labels.join(nodes, "uid").groupBy("label").agg(
+    members = nodes.join(labels, "uid", "left").withColumn(
+        "label", F.coalesce(F.col("label"), F.col("uid")))
+    sizes = members.groupBy("label").agg(
         F.count(F.lit(1)).alias("size"), F.sum("geom_area").alias("cluster_area"))
-    return (nodes.join(labels, "uid").join(sizes, "label")
+    return (members.join(sizes, "label")
             .select("uid", "biome", "year", F.col("label").alias("cluster"), "size",
                     "cluster_area"))
 

@@ -159,3 +159,20 @@ def test_bbox_join_equals_plain_box_test(spark, data_root):
     expected = sorted((r.uid, r.updated_at, r.gid) for r in brute.select(
         "uid", "updated_at", "gid").collect())
     assert got == expected
+
+
+def test_clusters_on_a_long_chain(spark):
+    import random
+    # made-up shapes: a chain of 40 unit squares touching edge to edge, uids shuffled, plus
+    # one lone square far away
+    uids = list(range(100, 140))
+    random.Random(7).shuffle(uids)
+    rows = [(u, "b", 2020, f"POLYGON(({i} 0,{i + 1} 0,{i + 1} 1,{i} 1,{i} 0))")
+            for i, u in enumerate(uids)]
+    rows.append((5, "b", 2020, "POLYGON((100 100,101 100,101 101,100 101,100 100))"))
+    df = spark.createDataFrame(rows, "uid long, biome string, year int, wkt string").select(
+        "uid", "biome", "year", G.from_text("wkt").alias("geom"))
+    polys = S.with_repaired(df)
+    got = {r.uid: (r.cluster, r.size) for r in A.polygon_clusters(polys, cell_size=4.0).collect()}
+    assert got[5] == (5, 1)
+    assert all(got[u] == (100, 40) for u in uids)

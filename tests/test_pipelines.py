@@ -181,3 +181,18 @@ def test_period_files_hold_iso_dates(spark, wh):
     record = json.loads(open(files[0]).readline())
     first = record["periods"][0]
     assert len(first["end_date"]) == 10 and first["end_date"][4] == "-"
+
+
+def test_next_period_job_appends_once(spark, wh):
+    first = {r.biome: r.action for r in jobs.next_period(spark, wh.root, wh.dir).collect()}
+    assert first["caatinga"] == "added"
+    second = {r.biome: r.action for r in jobs.next_period(spark, wh.root, wh.dir).collect()}
+    assert second["caatinga"] == "exists"
+
+
+def test_contract_quarantine_keeps_all_columns(spark, wh):
+    verdicts = jobs.geometry_contract(spark, wh.root, wh.dir)
+    bad = spark.read.parquet(wh.path("quarantine_contract"))
+    assert bad.count() == verdicts.where("verdict <> 'ok'").count()
+    assert set(TB.SCHEMAS["yearly_deforestation"].names) <= set(bad.columns)
+    assert verdicts.count() == wh.source().count()
