@@ -69,7 +69,7 @@ class Warehouse:
     def _read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
         path = self.path(name)
         if has_data(self.spark, path):
-            return self.spark.read.schema(schema).parquet(path)
+            return self.spark.read.schema(schema).parquet(path).select(*schema.names)
         return self.spark.createDataFrame([], schema)
 
     def source(self, name: str = "yearly_deforestation") -> DataFrame:
