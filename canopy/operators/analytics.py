@@ -188,13 +188,22 @@ def tiling_check(polys: DataFrame, shapes: DataFrame,
                         <= F.lit(1e-9) * F.col("area")))
 
 
+#: Salts of the first union level in dissolve (bounds the inputs of the final merge).
+UNION_SALTS = 64
+
+
 def dissolve(polys: DataFrame, shapes: DataFrame,
              cell_size: float = SP.ZONE_CELL_SIZE) -> DataFrame:
     """Union per zone and year of the polygons' parts inside the zone."""
     over = SP.overlay_pairs(SP.zone_candidates(polys.select("uid", "year", "geom", *SP.BOX),
                                                shapes, cell_size)).where(F.col("area") > 0)
-    merged = over.groupBy("gid", "year").agg(
-        G.union_agg(F.col("ogeom")).alias("geom"), F.count(F.lit(1)).alias("polygons"))
+    # Two levels: first per zone-year and uid hash salt, then per zone-year, so a crowded
+    # zone-year is merged from at most UNION_SALTS partial unions, not from every map task.
+    salted = (over.withColumn("_salt", F.pmod(F.xxhash64("uid"), F.lit(UNION_SALTS)))
+              .groupBy("gid", "year", "_salt")
+              .agg(G.union_agg(F.col("ogeom")).alias("part"), F.count(F.lit(1)).alias("n")))
+    merged = salted.groupBy("gid", "year").agg(
+        G.union_agg(F.col("part")).alias("geom"), F.sum("n").alias("polygons"))
     return merged.select("gid", "year", "geom", G.area(F.col("geom")).alias("area"),
                          "polygons")
 

@@ -112,3 +112,15 @@ def test_ellipsoid_area_of_one_degree_cell(spark):
     km2 = df.select(G.ellipsoid_area_km2(G.from_text("wkt")).alias("a")).first().a
     # a 1 x 1 degree cell at the equator on GRS80 is about 12,308 km2
     assert abs(km2 - 12308.8) / 12308.8 < 1e-3
+
+
+def test_dissolve_counts_overlap_once(spark, shapes):
+    _, zones = shapes
+    # made-up polygons: two 2x2 squares overlapping in a 1x2 strip, both inside zone 101
+    df = spark.createDataFrame(
+        [(1, 2020, "POLYGON((1 1,3 1,3 3,1 3,1 1))"), (2, 2020, "POLYGON((2 1,4 1,4 3,2 3,2 1))")],
+        "uid long, year int, wkt string").select("uid", "year", G.from_text("wkt").alias("geom"))
+    polys = S.with_repaired(df)
+    out = {r.gid: (round(r.area, 9), r.polygons) for r in A.dissolve(polys, zones, 2.0).collect()}
+    assert out[101] == (6.0, 2)
+    assert out[201] == (6.0, 2)
