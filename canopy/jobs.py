@@ -414,8 +414,10 @@ def spatial_layout(spark: SparkSession, root: str, cell_size: float = 1.0,
     pieces = wh.pieces().select(
         "biome", "year", "fid", "geom", *SP.BOX,
         F.floor(F.col("xmin") / s).alias("_i"), F.floor(F.col("ymin") / s).alias("_j"))
-    laid = (pieces.repartitionByRange("biome", "year", "_i", "_j")
-            .sortWithinPartitions("biome", "year", "_i", "_j", "ymin", "xmin")
+    # The trailing keys let a crowded cell spread over several files while its rows stay
+    # contiguous, so no single task writes a hot spot.
+    laid = (pieces.repartitionByRange("biome", "year", "_i", "_j", "ymin", "xmin", "fid")
+            .sortWithinPartitions("biome", "year", "_i", "_j", "ymin", "xmin", "fid")
             .withColumn("cell", F.concat_ws("_", F.col("_i").cast("string"),
                                             F.col("_j").cast("string")))
             .drop("_i", "_j"))

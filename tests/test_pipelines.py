@@ -196,3 +196,17 @@ def test_contract_quarantine_keeps_all_columns(spark, wh):
     assert bad.count() == verdicts.where("verdict <> 'ok'").count()
     assert set(TB.SCHEMAS["yearly_deforestation"].names) <= set(bad.columns)
     assert verdicts.count() == wh.source().count()
+
+
+def test_spatial_layout_window_scan(spark, wh):
+    laid = jobs.spatial_layout(spark, wh.root, 1.0, wh.dir)
+    plain = wh.pieces()
+    assert laid.count() == plain.count()
+    window = ((F.col("xmin") <= -50.0) & (F.col("xmax") >= -56.0)
+              & (F.col("ymin") <= -10.0) & (F.col("ymax") >= -16.0))
+    a = sorted(r.fid for r in laid.where(window).select("fid").collect())
+    b = sorted(r.fid for r in plain.where(window).select("fid").collect())
+    assert a == b
+    cells = laid.select("cell", F.floor(F.col("xmin")).cast("string").alias("i"),
+                        F.floor(F.col("ymin")).cast("string").alias("j")).collect()
+    assert all(r.cell == f"{r.i}_{r.j}" for r in cells)
