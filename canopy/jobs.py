@@ -526,32 +526,44 @@ def publish_dashboard(spark: SparkSession, root: str, run_ts: dt.datetime | None
 
 
 def export_classes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Dashboard class configuration: per dataset, its enabled classes sorted by link id, written
+    as JSON under one folder per dataset."""
     wh = _wh(spark, root, warehouse)
     return P.write_set(P.classes(wh.inputs), wh.path("publish/classes"), ["id_data"])
 
 
 def export_filters(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Dashboard filter configuration: per dataset, its filters sorted by id (names as stored),
+    written as JSON under one folder per dataset."""
     wh = _wh(spark, root, warehouse)
     return P.write_set(P.filters(wh.inputs), wh.path("publish/filters"), ["id_data"])
 
 
 def export_periods(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Dashboard period configuration: per dataset, its periods by end date with ISO dates, written
+    as JSON under one folder per dataset."""
     wh = _wh(spark, root, warehouse)
     return P.write_set(P.periods(wh.inputs), wh.path("publish/periods"), ["id_data"])
 
 
 def export_zones(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Zone lists the dashboard offers per dataset and layer (trimmed names, one entry per link),
+    written as JSON under one folder per dataset and layer."""
     wh = _wh(spark, root, warehouse)
     return P.write_set(P.zones(wh.inputs), wh.path("publish/zones"), ["id_data", "id_loi"])
 
 
 def export_layers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Distinct dataset-layer pairs reachable through the zone links, written as JSON under one
+    folder per dataset."""
     wh = _wh(spark, root, warehouse)
     return P.write_set(P.layers(wh.inputs), wh.path("publish/layers"), ["id_data"])
 
 
 def export_data_files(spark: SparkSession, root: str, warehouse: str | None = None
                       ) -> DataFrame:
+    """Dashboard data files: distinct pieces and area (square degrees) per dataset, period, layer,
+    zone and class link, written as JSON partitioned by dataset."""
     wh = _wh(spark, root, warehouse)
     return P.write_set(P.data_files(wh.inputs), wh.path("publish/data"), ["id_data"])
 
@@ -567,24 +579,31 @@ def migration_parity_check(spark: SparkSession, root: str, warehouse: str | None
 
 
 def duplicate_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Fact keys held by more than one row, with the copy count and whether the copies are
+    identical."""
     return FX.duplicate_facts(_t(spark, root).features)
 
 
 def orphan_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows whose period, zone link or class link is missing or belongs to another dataset."""
     t = _t(spark, root)
     return FX.orphan_facts(t.features, t.period, t.dataset_zone, t.dataset_class)
 
 
 def facts_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per earlier run (created_at): rows, repeats, periods, links and empty or null geometries
+    written."""
     return FX.facts_by_run(_t(spark, root).features)
 
 
 def period_totals(spark: SparkSession, root: str, layer: int = 1) -> DataFrame:
+    """Dashboard summary line: distinct pieces and area per dataset and period for one layer."""
     t = _t(spark, root)
     return FX.period_totals(t.features, t.period, t.dataset_zone, t.zone_layer, layer)
 
 
 def approx_distinct_polygons_per_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct pieces per period and zone link of the fact table."""
     return FX.approx_distinct_pieces(_t(spark, root).features)
 
 
@@ -607,11 +626,14 @@ def zone_area_km2(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_share_of_area(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each zone's area cleared per biome, layer and year."""
     t = _t(spark, root)
     return A.zone_share_of_area(_zya(t), t.zone)
 
 
 def cumulative_loss_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Running cleared area per zone from its first year with clearing to the biome's latest year,
+    gap years included."""
     t = _t(spark, root)
     last = (A.clearing_rows(S.latest_source_revision(t.yearly_deforestation))
             .groupBy("biome").agg(F.max("year").alias("last_year")))
@@ -619,87 +641,106 @@ def cumulative_loss_by_zone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def year_over_year_change(spark: SparkSession, root: str) -> DataFrame:
+    """Change in cleared area per zone from one mapping year to the next."""
     return A.year_over_year(_zya(_t(spark, root)))
 
 
 def top_zones_by_loss(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k zones with the most cleared area per layer and year."""
     return A.top_zones(_zya(_t(spark, root)), k)
 
 
 def zone_year_pivot(spark: SparkSession, root: str, layer: int = 1) -> DataFrame:
+    """Zone-by-year table of cleared area for one layer and the years 2020-2024."""
     t = _t(spark, root)
     zya = A.zone_year_area(_current(t), t.zone, t.zone_layer)
     return A.zone_year_pivot(zya, t.zone, t.zone_layer, layer)
 
 
 def zone_loss_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares trend of each zone's yearly cleared area (2015-2024) and its 2025 forecast."""
     return A.loss_forecast(_zya(_t(spark, root)))
 
 
 def majority_zone(spark: SparkSession, root: str, layer: int = 1) -> DataFrame:
+    """For each current clearing polygon, the zone of a layer holding the largest part of it."""
     t = _t(spark, root)
     return A.majority_zone(_current(t), _layer_zone_rows(t, layer))
 
 
 def uncovered_area(spark: SparkSession, root: str, layer: int = 3) -> DataFrame:
+    """Area of each current clearing polygon outside every zone of a layer (overlapping zones
+    counted once)."""
     t = _t(spark, root)
     return A.uncovered_area(_current(t), _layer_zone_rows(t, layer))
 
 
 def tiling_layer_check(spark: SparkSession, root: str, layer: int = 1) -> DataFrame:
+    """Checks that a layer tiling the extent keeps each polygon's area when it is split by zones."""
     t = _t(spark, root)
     return A.tiling_check(_current(t), _layer_zone_rows(t, layer))
 
 
 def dissolve_zone_year(spark: SparkSession, root: str, layer: int = 1) -> DataFrame:
+    """Union of all clearing inside each zone and year, counting overlapping polygons once."""
     t = _t(spark, root)
     return A.dissolve(_current(t), _layer_zone_rows(t, layer))
 
 
 def nearest_zone(spark: SparkSession, root: str, layer: int = 3) -> DataFrame:
+    """For polygons touching no zone of a layer, the nearest zone and its distance."""
     t = _t(spark, root)
     return A.nearest_zone(_current(t), _layer_zone_rows(t, layer))
 
 
 def overlapping_polygons(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of same biome-year polygons whose areas overlap (possible double mapping)."""
     return A.overlapping_polygons(_current(_t(spark, root)))
 
 
 def polygon_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Connected groups of touching or overlapping polygons per biome and year."""
     return A.polygon_clusters(_current(_t(spark, root)))
 
 
 def zone_adjacency(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbouring zones within each layer and the length of boundary they share."""
     t = _t(spark, root)
     return A.zone_adjacency(t.zone, t.zone_layer)
 
 
 def zone_containment(spark: SparkSession, root: str, child: int = 2, parent: int = 1
                      ) -> DataFrame:
+    """For each zone of a finer layer, the coarser-layer zone that holds most of it."""
     t = _t(spark, root)
     return A.zone_containment(t.zone, t.zone_layer, child, parent)
 
 
 def hotspot_grid(spark: SparkSession, root: str, cell: float = 0.25) -> DataFrame:
+    """Polygon count and area per regular grid cell (by centroid) and year, for heat maps."""
     return A.hotspot_grid(_current(_t(spark, root)), cell)
 
 
 def polygon_size_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Clearing polygons per delivered-area size class, biome and year."""
     cur = S.latest_source_revision(_t(spark, root).yearly_deforestation)
     return A.polygon_size_histogram(A.clearing_rows(cur))
 
 
 def biome_year_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Headline counts and areas of current clearing polygons per biome and year."""
     cur = S.latest_source_revision(_t(spark, root).yearly_deforestation)
     return A.biome_year_totals(A.clearing_rows(cur))
 
 
 def state_year_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Clearing polygons and delivered area per state and year across biomes."""
     cur = S.latest_source_revision(_t(spark, root).yearly_deforestation)
     return A.state_year_totals(A.clearing_rows(cur))
 
 
 def approx_area_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and upper percentiles of delivered polygon size per biome and year."""
     cur = S.latest_source_revision(_t(spark, root).yearly_deforestation)
     return A.area_quantiles(A.clearing_rows(cur))
 
