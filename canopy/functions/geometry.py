@@ -138,7 +138,8 @@ def canonical(geom) -> Column:
 
 def simplify(geom, tolerance) -> Column:
     """Shape within ``tolerance`` (Hausdorff) of the input, never with more vertices."""
-    return _call("simplify", geom, F.lit(float(tolerance)) if not isinstance(tolerance, Column) else tolerance)
+    tol = tolerance if isinstance(tolerance, Column) else F.lit(float(tolerance))
+    return _call("simplify", geom, tol)
 
 
 def subdivide(geom, max_vertices) -> Column:
