@@ -770,3 +770,15 @@ def scene_year_totals(spark: SparkSession, root: str) -> DataFrame:
 def revision_changes(spark: SparkSession, root: str) -> DataFrame:
     """What revised deliveries changed: class, delivered area or shape, per biome and year."""
     return A.revision_changes(_t(spark, root).yearly_deforestation)
+
+
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each configured biome's ingest extract that break the geometry contract, per
+    biome, year and reason, with the distinct polygons affected, so the mapping team can fix
+    and redeliver them."""
+    t = _t(spark, root)
+    jobs_df = C.resolved_biomes(t.job_config).select("biome", "year")
+    checked = S.geometry_contract(S.extract_jobs(t.yearly_deforestation, jobs_df))
+    return (checked.where(F.col("verdict") != "ok")
+            .groupBy("biome", "year", "verdict")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("uid").alias("polygons")))

@@ -210,3 +210,13 @@ def test_spatial_layout_window_scan(spark, wh):
     cells = laid.select("cell", F.floor(F.col("xmin")).cast("string").alias("i"),
                         F.floor(F.col("ymin")).cast("string").alias("j")).collect()
     assert all(r.cell == f"{r.i}_{r.j}" for r in cells)
+
+
+def test_quarantine_report_matches_staging_quarantine(spark, wh):
+    I.ingest(wh, wh.inputs.job_config)
+    staged_bad = spark.read.parquet(wh.path("quarantine"))
+    expected = sorted((r.biome, r.year, r.verdict, r["count"]) for r in
+                      staged_bad.groupBy("biome", "year", "verdict").count().collect())
+    got = sorted((r.biome, r.year, r.verdict, r.rows)
+                 for r in jobs.quarantine_report(spark, wh.root).collect())
+    assert got == expected

@@ -46,3 +46,18 @@ def test_late_and_revised_rows(spark, data_root):
     again.awaitTermination()
     assert sorted((r.biome, r.id_loi, r.gid, r.year, round(r.area, 12), r.polygons)
                   for r in zone_totals.totals(stream.derived()).collect()) == expected
+
+
+def test_streaming_features_equals_batch(spark, data_root):
+    from canopy.operators import source as S
+    from canopy.streaming import features_stream
+    root = f"{data_root}/sf0.001"
+    streamed = sorted((r.uid, r.id_data_loi_loinames, r.id_period, round(r.area, 12))
+                      for r in jobs.streaming_features(spark, root).collect())
+    wh = Warehouse(spark, root, tempfile.mkdtemp(prefix="wh-"))
+    plan, members = features_stream.scope(wh)
+    current = S.latest_source_revision(wh.source()).withColumn("bucket", F.lit(0))
+    batch = features_stream.overlay_rows(current, plan, members, wh.inputs.zone)
+    expected = sorted((r.uid, r.id_data_loi_loinames, r.id_period, round(r.area, 12))
+                      for r in batch.collect())
+    assert streamed == expected and expected
