@@ -220,3 +220,20 @@ def test_quarantine_report_matches_staging_quarantine(spark, wh):
     got = sorted((r.biome, r.year, r.verdict, r.rows)
                  for r in jobs.quarantine_report(spark, wh.root).collect())
     assert got == expected
+
+
+def test_work_item_counts_matched_and_cross(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    matched = jobs.work_plan(spark, root).where("biome = 'cerrado'").count()
+    cross = jobs.work_plan_cross(spark, root).where("biome = 'cerrado'")
+    assert matched == 12                      # 3 years x 4 layers
+    assert cross.count() == 36                # 3 years x 3 periods x 4 layers
+    assert cross.where("year = period_year").count() == matched
+
+
+def test_overlay_drop_empty(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    keep = jobs.overlay(spark, root, 1)
+    drop = jobs.overlay(spark, root, 1, drop_empty=True)
+    assert drop.where("area <= 0").count() == 0
+    assert drop.count() == keep.where("area > 0").count()
