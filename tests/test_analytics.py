@@ -106,9 +106,13 @@ def test_quantiles_within_tolerance(spark, data_root):
     values = {}
     for r in A.clearing_rows(cur).where("area_km IS NOT NULL").collect():
         values.setdefault((r.biome, r.year), []).append(r.area_km)
-    for r in jobs.approx_area_quantiles(spark, root).collect():
+    rows = jobs.approx_area_quantiles(spark, root).collect()
+    assert {(r.biome, r.year) for r in rows} == set(values)
+    for r in rows:
         v = sorted(values[(r.biome, r.year)])
         n = len(v)
+        assert r.polygons == n
+        assert r.p50 <= r.p90 <= r.p99
         for q, x in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             positions = [i for i, y in enumerate(v) if y == x]
             assert positions and min(abs(p - q * n) for p in positions) <= 0.01 * n + 1
