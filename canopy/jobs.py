@@ -772,6 +772,13 @@ def revision_changes(spark: SparkSession, root: str) -> DataFrame:
     return A.revision_changes(_t(spark, root).yearly_deforestation)
 
 
+def piece_size_profile(spark: SparkSession, root: str, max_vertices: int = I.MAX_VERTICES
+                       ) -> DataFrame:
+    """How subdivide cut the configured years' polygons: pieces and polygons per power-of-two
+    vertex band and biome-year, with the band's share of the pieces."""
+    return A.piece_size_profile(subdivide(spark, root, max_vertices))
+
+
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each configured biome's ingest extract that break the geometry contract, per
     biome, year and reason, with the distinct polygons affected, so the mapping team can fix

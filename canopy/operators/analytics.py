@@ -458,3 +458,32 @@ def revision_changes(source: DataFrame) -> DataFrame:
         F.count(F.when(~F.col("class_name").eqNullSafe(F.col("_pc")), 1)).alias("class_changed"),
         F.count(F.when(~F.col("area_km").eqNullSafe(F.col("_pa")), 1)).alias("area_changed"),
         F.count(F.when(~F.col("_h").eqNullSafe(F.col("_ph")), 1)).alias("shape_changed"))
+
+
+def vertex_band(vertices: Column) -> Column:
+    """Lower bound of the power-of-two band holding a vertex count (8 for 8..15); null for
+    null or non-positive counts. Exact for every integer, not subject to log rounding."""
+    v = vertices.cast("long")
+    e0 = F.floor(F.log2(v))
+
+    def two_to(e: Column) -> Column:
+        return F.pow(F.lit(2.0), e).cast("long")
+
+    e = (e0 - F.when(two_to(e0) > v, 1).otherwise(0)
+         + F.when(two_to(e0 + 1) <= v, 1).otherwise(0))
+    return F.when(v > 0, two_to(e))
+
+
+def piece_size_profile(pieces: DataFrame) -> DataFrame:
+    """Per biome-year and power-of-two vertex band: the pieces in the band, the polygons with a
+    piece in it and the band's share of the biome-year's pieces, to tune the subdivide cap.
+
+    The distinct polygon count is a two-stage aggregation keyed by (band, gid) first, so a hot
+    biome-year spreads over many tasks; the share window runs over the few band rows only."""
+    banded = pieces.select("biome", "year", "gid", vertex_band(F.col("vertices")).alias("band_lo"))
+    per = banded.groupBy("biome", "year", "band_lo").agg(
+        F.count(F.lit(1)).alias("pieces"), F.count_distinct("gid").alias("polygons"))
+    w = Window.partitionBy("biome", "year")
+    return per.select(
+        "biome", "year", "band_lo", (F.col("band_lo") * 2 - 1).alias("band_hi"), "pieces",
+        "polygons", (F.col("pieces") / F.sum("pieces").over(w)).alias("share"))

@@ -180,3 +180,39 @@ def test_clusters_on_a_long_chain(spark):
     got = {r.uid: (r.cluster, r.size) for r in A.polygon_clusters(polys, cell_size=4.0).collect()}
     assert got[5] == (5, 1)
     assert all(got[u] == (100, 40) for u in uids)
+
+
+def test_piece_size_profile_matches_brute_force(spark):
+    rows = [("amazon", 2020, 1, 4), ("amazon", 2020, 1, 7), ("amazon", 2020, 2, 8),
+            ("amazon", 2020, 2, 8), ("amazon", 2020, 3, 15), ("amazon", 2020, 3, 16),
+            ("amazon", 2021, 4, 255), ("amazon", 2021, 4, 256), ("cerrado", 2020, 5, 1),
+            ("cerrado", 2020, 5, None), ("cerrado", 2020, 6, 1 << 20), ("cerrado", 2020, 6, 0)]
+    pieces = spark.createDataFrame(rows, "biome string, year int, gid long, vertices int")
+    got = {(r.biome, r.year, r.band_lo): (r.band_hi, r.pieces, r.polygons, round(r.share, 12))
+           for r in A.piece_size_profile(pieces).collect()}
+
+    def band(v):
+        if v is None or v <= 0:
+            return None
+        lo = 1
+        while lo * 2 <= v:
+            lo *= 2
+        return lo
+
+    groups = {}
+    for b, y, g, v in rows:
+        groups.setdefault((b, y, band(v)), []).append(g)
+    totals = {}
+    for (b, y, _), gs in groups.items():
+        totals[(b, y)] = totals.get((b, y), 0) + len(gs)
+    want = {k: (None if k[2] is None else 2 * k[2] - 1, len(gs), len(set(gs)),
+                round(len(gs) / totals[k[:2]], 12)) for k, gs in groups.items()}
+    assert got == want
+
+
+def test_piece_size_profile_covers_every_piece(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    profile = jobs.piece_size_profile(spark, root, 64).collect()
+    pieces = jobs.subdivide(spark, root, 64)
+    assert sum(r.pieces for r in profile) == pieces.count()
+    assert all(r.band_lo is None or r.band_lo <= 64 for r in profile)
