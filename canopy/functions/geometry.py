@@ -3,7 +3,7 @@
 Geometry is stored as WKB in ``BinaryType`` columns. The per-row geometry work (validity
 repair, predicates, intersections) is done by JTS, which ships with PySpark, through a handful
 of Java UDFs in ``java/GeoUdfs.java``. They run inside the executor JVM, so rows never cross
-into Python. The Java source is compiled once per source version with ``javac`` into a cache
+into Python. The Java source is compiled once per source version by the session's own Java into a cache
 folder and added to the session with ``ADD JAR``, which also ships it to every executor. On
 machines without a JDK, point the ``canopy.geo.jar`` setting at a prebuilt jar.
 """
@@ -13,8 +13,8 @@ from __future__ import annotations
 import hashlib
 import os
 import shutil
-import subprocess
 import tempfile
+import zipfile
 from pathlib import Path
 
 from pyspark.sql import Column, SparkSession
@@ -24,12 +24,9 @@ PREFIX = "cnp_"
 JAR_SETTING = "canopy.geo.jar"
 _SOURCE = Path(__file__).with_name("java") / "GeoUdfs.java"
 _REGISTERED_FLAG = "canopy.geo.registered"
-
-
-def _spark_jars() -> Path:
-    import pyspark
-
-    return Path(pyspark.__file__).parent / "jars"
+_NEEDED_CLASSES = ("org.locationtech.jts.geom.Geometry", "org.apache.spark.sql.api.java.UDF1",
+                   "org.apache.spark.sql.SparkSession", "org.apache.spark.sql.Row",
+                   "scala.collection.Seq")
 
 
 def _cache_root() -> Path:
@@ -39,8 +36,25 @@ def _cache_root() -> Path:
     return Path(root)
 
 
-def build_jar() -> Path:
-    """Compile the geometry functions into a jar, reusing an earlier build of the same source."""
+def _class_path(spark: SparkSession) -> str:
+    """Class path the running JVM can really load Spark and JTS from: its own class path plus
+    the places it loaded the classes the geometry functions need from."""
+    jvm = spark.sparkContext._jvm
+    entries = [e for e in jvm.System.getProperty("java.class.path").split(os.pathsep) if e]
+    loader = jvm.Thread.currentThread().getContextClassLoader()
+    for name in _NEEDED_CLASSES:
+        source = jvm.java.lang.Class.forName(name, False, loader).getProtectionDomain() \
+            .getCodeSource()
+        if source is not None:
+            entries.append(jvm.java.io.File(source.getLocation().toURI()).getPath())
+    return os.pathsep.join(dict.fromkeys(entries))
+
+
+def build_jar(spark: SparkSession) -> Path:
+    """Compile the geometry functions into a jar, reusing an earlier build of the same source.
+
+    The compiler runs inside the JVM of the session, so it sees the jars that the session sees.
+    """
     source = _SOURCE.read_bytes()
     digest = hashlib.sha256(source).hexdigest()[:16]
     target = _cache_root() / digest / "canopy-geo.jar"
@@ -50,17 +64,26 @@ def build_jar() -> Path:
     work = Path(tempfile.mkdtemp(prefix="canopy-geo-", dir=target.parent))
     classes = work / "classes"
     classes.mkdir()
-    classpath = os.pathsep.join([str(_spark_jars() / "*")])
-    done = subprocess.run(
-        ["javac", "-proc:none", "-nowarn", "-encoding", "UTF-8", "--release", "17",
-         "-cp", classpath, "-d", str(classes), str(_SOURCE)],
-        capture_output=True, text=True,
-    )
-    if done.returncode != 0:
-        raise RuntimeError(f"compiling the geometry functions failed:\n{done.stderr}")
+    jvm = spark.sparkContext._jvm
+    compiler = jvm.javax.tools.ToolProvider.getSystemJavaCompiler()
+    if compiler is None:
+        raise RuntimeError(f"this Java has no compiler; set {JAR_SETTING} to a prebuilt jar")
+    options = ["-proc:none", "-nowarn", "-encoding", "UTF-8", "--release", "17",
+               "-cp", _class_path(spark), "-d", str(classes), str(_SOURCE)]
+    args = spark.sparkContext._gateway.new_array(jvm.java.lang.String, len(options))
+    for i, option in enumerate(options):
+        args[i] = option
+    messages = jvm.java.io.ByteArrayOutputStream()
+    call = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
+    call[2], call[3] = messages, args
+    # Through the interface: the compiler's own class is not open to callers.
+    run = _method(jvm.java.lang.Class.forName("javax.tools.Tool"), "run")
+    if run.invoke(compiler, call) != 0:
+        raise RuntimeError(f"compiling the geometry functions failed:\n{messages.toString()}")
     built = work / "canopy-geo.jar"
-    subprocess.run(["jar", "cf", str(built), "-C", str(classes), "."], check=True,
-                   capture_output=True)
+    with zipfile.ZipFile(built, "w", zipfile.ZIP_DEFLATED) as jar:
+        for path in sorted(classes.rglob("*.class")):
+            jar.write(path, path.relative_to(classes))
     os.replace(built, target)
     shutil.rmtree(work, ignore_errors=True)
     return target
@@ -70,14 +93,14 @@ def register(spark: SparkSession) -> None:
     """Make the geometry functions callable in this session (idempotent)."""
     if spark.conf.get(_REGISTERED_FLAG, "false") == "true":
         return
-    jar = spark.conf.get(JAR_SETTING, None) or str(build_jar())
+    jar = spark.conf.get(JAR_SETTING, None) or str(build_jar(spark))
     spark.sql(f"ADD JAR '{jar}'")
     jvm = spark.sparkContext._jvm
     loader = spark._jsparkSession.sharedState().jarClassLoader()
     cls = jvm.java.lang.Class.forName("canopy.geo.GeoUdfs", True, loader)
     jvm.Thread.currentThread().setContextClassLoader(loader)
     # Static call through reflection so the class comes from the session's jar loader.
-    method = _find_register(cls)
+    method = _method(cls, "register")
     args = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 2)
     args[0] = spark._jsparkSession
     args[1] = PREFIX
@@ -85,11 +108,11 @@ def register(spark: SparkSession) -> None:
     spark.conf.set(_REGISTERED_FLAG, "true")
 
 
-def _find_register(cls):
+def _method(cls, name: str):
     for m in cls.getMethods():
-        if m.getName() == "register":
+        if m.getName() == name:
             return m
-    raise RuntimeError("geometry function registry not found in jar")
+    raise RuntimeError(f"{cls.getName()} has no method {name}")
 
 
 def _call(name: str, *cols) -> Column:
