@@ -8,7 +8,7 @@ aligned, and only an alignment within the edit budget counts as found.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -143,25 +143,30 @@ class Finder:
                     yield last
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, error: float = 0.05, block: int = 5000) -> DataFrame:
-    """Return doc_id, item_id, start, end and edits for each benchmark item found in a document.
-
-    ``docs`` has doc_id and text, ``benchmark`` item_id and text. Positions count characters of the
-    text in lower case with single spaces. Benchmark items are searched in blocks of ``block``, so
-    what is sent to the tasks is bounded; the documents are read once for each block and never
-    shuffled. Null and empty texts hold nothing and are found nowhere; repeated rows are searched
-    each.
-    """
-    spark = docs.sparkSession
+def _finders(benchmark: DataFrame, error: float, block: int) -> Iterator[Callable[[], Finder]]:
+    """One function per block of benchmark items; called in a task it makes the block's finder."""
+    spark = benchmark.sparkSession
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
-    blocks = max(1, -(-items.count() // block))
+    blocks = -(-items.count() // block)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    out = spark.createDataFrame([], _RESULT)
     for b in range(blocks):
         sent = spark.sparkContext.broadcast([tuple(r) for r in items.where(part == b).collect()])
+        yield lambda sent=sent: Finder(sent.value, error)
+
 
-        def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            finder = Finder(sent.value, error)
+def find_items(docs: DataFrame, benchmark: DataFrame, error: float = 0.05, block: int = 5000) -> DataFrame:
+    """Return doc_id, item_id, start, end and edits for each benchmark item found in a document.
+
+    ``docs`` has doc_id and text, ``benchmark`` item_id and text. Positions count characters of the
+    text in lower case with single spaces. Benchmark items are searched in blocks of about
+    ``block``, so what is sent to the tasks is bounded; the documents are read once for each block
+    and never shuffled. Null and empty texts hold nothing and are found nowhere; repeated rows are
+    searched each.
+    """
+    out = docs.sparkSession.createDataFrame([], _RESULT)
+    for make in _finders(benchmark, error, block):
+        def search(batches: Iterator[pa.RecordBatch], make=make) -> Iterator[pa.RecordBatch]:
+            finder = make()
             for batch in batches:
                 rows = [(doc, *hit) for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
                         for hit in finder.find(plain(text))]
@@ -174,6 +179,13 @@ def find_items(docs: DataFrame, benchmark: DataFrame, error: float = 0.05, block
     return out
 
 
-def clean(docs: DataFrame, benchmark: DataFrame, error: float = 0.05) -> DataFrame:
-    """The documents that hold no benchmark item. A null doc_id is never dropped."""
-    return docs.join(find_items(docs, benchmark, error).select("doc_id").distinct(), "doc_id", "left_anti")
+def clean(docs: DataFrame, benchmark: DataFrame, error: float = 0.05, block: int = 5000) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark item; see ``find_items``."""
+    for make in _finders(benchmark, error, block):
+        def keep(batches: Iterator[pa.RecordBatch], make=make) -> Iterator[pa.RecordBatch]:
+            finder = make()
+            for batch in batches:
+                yield batch.filter(pa.array([not finder.find(plain(t)) for t in batch.column("text").to_pylist()], pa.bool_()))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs

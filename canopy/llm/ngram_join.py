@@ -209,16 +209,9 @@ def _pairs_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["code", "other"])
 
 
-def join(docs: DataFrame) -> DataFrame:
-    """Return doc_id, n_shingles and component_id for every row.
-
-    Two documents are linked when their sets of distinct five-word n-grams (A-Z in lower case) have
-    a Jaccard similarity of 0.8 or more; component_id is the smallest doc_id that links reach, the
-    document's own included. A null or empty text has no n-grams and no links. Repeated rows and
-    equal texts are linked to each other; a null doc_id is never the smallest unless all are null.
-    Other columns are not read. Sets are told apart by 64-bit codes: among a billion different ones
-    two coincide with a chance of a few per cent.
-    """
+def _grouped(docs: DataFrame) -> DataFrame:
+    """doc_id, row_key and n_shingles of every row, with ``root``, the same for all that links
+    connect; null where there are no n-grams."""
     schema = pa.schema([("doc_id", pa.int64()), ("row_key", pa.int64()), ("n_shingles", pa.int64()), ("code", pa.int64()),
                         ("classes", pa.list_(pa.int32()))])
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
@@ -231,7 +224,35 @@ def join(docs: DataFrame) -> DataFrame:
                                      "doc_id long, row_key long, n_shingles long, code long, classes array<int>"))
     alike_pairs = _verified(docs, profile, components(_shared_groups(docs)))
     roots = components(alike_pairs).withColumnRenamed("node", "code")
-    named = profile.join(roots, "code", "left").withColumn("root", F.coalesce("root", "code"))
-    least = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
-    return named.join(least, "root", "left").select(
+    return profile.join(roots, "code", "left").select(
+        "doc_id", "row_key", "n_shingles", F.coalesce("root", "code").alias("root"))
+
+
+def join(docs: DataFrame) -> DataFrame:
+    """Return doc_id, n_shingles and component_id for every row.
+
+    Two documents are linked when their sets of distinct five-word n-grams (A-Z in lower case) have
+    a Jaccard similarity of 0.8 or more; component_id is the smallest doc_id that links reach, the
+    document's own included. A null or empty text has no n-grams and no links. Repeated rows and
+    equal texts are linked to each other; a null doc_id is never the smallest unless all are null.
+    Other columns are not read. Sets are told apart by 64-bit codes: among a billion different ones
+    two coincide with a chance of a few per cent.
+    """
+    grouped = _grouped(docs)
+    least = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
+    return grouped.join(least, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+
+
+def keep_one(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` less all but one of each group of linked documents: the one with the
+    smallest doc_id stays. Texts without words are linked to nothing and all stay."""
+    grouped = cut_lineage(_grouped(docs))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = (grouped.where("root is not null").groupBy("root").agg(F.min(order)["row_key"].alias("__row_key"))
+             .select("__row_key", F.lit(True).alias("__once")))
+    empty = grouped.where("root is null").select(F.col("row_key").alias("__row_key"), F.lit(False).alias("__once")).distinct()
+    # The row given twice has one key; of it one stays as well.
+    copy = F.row_number().over(Window.partitionBy("__row_key").orderBy("__row_key"))
+    return (docs.withColumn("__row_key", F.xxhash64("doc_id", "text")).join(first.unionByName(empty), "__row_key")
+            .withColumn("__copy", copy).where("__copy = 1 or not __once").select(*docs.columns))
