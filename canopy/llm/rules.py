@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canopy.session import cut_lineage
+
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
@@ -144,6 +146,7 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_rows: i
     verdict, and an empty table gives an empty result.
     """
     measured = measures(docs)
-    ordered = order_by_yield(measures(docs.limit(sample_rows)), rules)
+    sample = cut_lineage(docs.select("text").limit(sample_rows))
+    ordered = order_by_yield(measures(sample), rules)
     judged = measured.withColumn("rejected_by", cascade(ordered))
     return judged.withColumn("kept", F.col("rejected_by").isNull())
