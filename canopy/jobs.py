@@ -34,7 +34,7 @@ def _t(spark: SparkSession, root: str) -> TB.Tables:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 def _wh(spark: SparkSession, root: str, warehouse: str | None) -> Warehouse:
@@ -365,7 +365,7 @@ def subdivide(spark: SparkSession, root: str, max_vertices: int = I.MAX_VERTICES
     wh = _wh(spark, root, None)
     jobs = _ingest_jobs(wh)
     I.stage(wh, jobs, max_vertices)
-    pieces = wh.pieces()
+    pieces = _of_jobs(wh.pieces(), jobs)
     i = G.describe(F.col("geom"))
     return pieces.withColumn("_i", i).select(
         "biome", "year", "gid", "geom", F.col("_i.vertices").alias("vertices"),
@@ -381,11 +381,18 @@ def _ingest_jobs(wh: Warehouse) -> DataFrame:
             .join(settings.dropDuplicates(["biome", "year"]), ["biome", "year"], "left"))
 
 
+def _of_jobs(rows: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Rows of the biome-years in ``jobs``; a warehouse may hold others."""
+    keys = jobs.select("biome", F.col("year").cast("int")).distinct()
+    return rows.join(F.broadcast(keys), ["biome", "year"], "left_semi")
+
+
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """Stable text id of every piece."""
     wh = _wh(spark, root, None)
-    I.stage(wh, _ingest_jobs(wh))
-    return wh.pieces().select("biome", "year", "gid", "fid", "geom")
+    jobs = _ingest_jobs(wh)
+    I.stage(wh, jobs)
+    return _of_jobs(wh.pieces(), jobs).select("biome", "year", "gid", "fid", "geom")
 
 
 def stage_replace(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -428,10 +435,13 @@ def spatial_layout(spark: SparkSession, root: str, cell_size: float = 1.0,
 
 def staging_check(spark: SparkSession, root: str, max_vertices: int = I.MAX_VERTICES,
                   warehouse: str | None = None) -> DataFrame:
-    """Staged polygons fully covered by their pieces, and pieces within the cap."""
+    """Staged polygons fully covered by their pieces, and pieces within the cap. What the warehouse
+    holds is checked as it is; only biome-years that were never staged are staged first."""
     wh = _wh(spark, root, warehouse)
     keys = _ingest_jobs(wh)
-    I.stage(wh, keys, max_vertices)
+    absent = keys.join(F.broadcast(wh.staged().select("biome", "year").distinct()), ["biome", "year"], "left_anti")
+    if not absent.isEmpty():
+        I.stage(wh, session.cut_lineage(absent), max_vertices)
     staged = wh.staged().select(
         "biome", "year", "gid",
         F.coalesce(G.area(G.repair(F.col("geom"))), F.lit(0.0)).alias("staged_area"))
@@ -500,14 +510,13 @@ def pending_work(spark: SparkSession, root: str, stage: str = "ingest") -> DataF
     return CT.pending_work(t.control, t.yearly_deforestation, stage)
 
 
-def control_record(spark: SparkSession, root: str, stage: str = "ingest",
-                   run_ts: dt.datetime | None = None, warehouse: str | None = None
-                   ) -> DataFrame:
-    """Record the pending ingest items with their row counts in the control table."""
+def control_record(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
+                   warehouse: str | None = None) -> DataFrame:
+    """Ingest the configured biome-years and record each with the rows that were staged."""
     wh = _wh(spark, root, warehouse)
-    items = CT.pending_work(wh.control(), wh.source(), stage).select(
-        "biome", "year", F.col("new_rows").alias("row_count"))
-    return CT.record(wh, items, stage, run_ts or _now())
+    started = run_ts or _now()
+    items = I.ingest(wh, wh.inputs.job_config).select("biome", "year", F.col("staged").alias("row_count"))
+    return CT.record(wh, items, "ingest", started)
 
 
 def replace_period_facts(spark: SparkSession, root: str, biome: str = "cerrado",

@@ -133,22 +133,25 @@ def loss_forecast(zya: DataFrame, first: int = 2015, last: int = 2024,
     train = zya.where((F.col("year") >= first) & (F.col("year") <= last))
     stats = train.groupBy("biome", "id_loi", "gid").agg(
         F.count(F.when(F.col("area") > 0, 1)).alias("k"),
+        F.count("area").alias("m"), F.avg("area").alias("mean"), F.var_pop("area").alias("var"),
+        F.min("area").alias("low"), F.max("area").alias("high"),
         F.sum("area").alias("sy"),
-        F.sum(F.col("area") * F.col("year")).alias("sxy"),
-        F.sum(F.col("area") * F.col("area")).alias("syy"),
+        F.sum(F.col("area") * (F.col("year") - F.lit((first + last) / 2))).alias("sxy"),
     ).where(F.col("k") >= 3)
     xs = list(range(first, last + 1))
-    sx = float(sum(xs))
-    sxx = float(sum(x * x for x in xs))
-    den = n * sxx - sx * sx
-    slope = (F.lit(float(n)) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(den)
-    intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(float(n))
-    sst = F.col("syy") - F.col("sy") * F.col("sy") / F.lit(float(n))
-    ssr = slope * slope * F.lit(sxx - sx * sx / n)
+    middle = sum(xs) / n
+    sxx = sum((x - middle) ** 2 for x in xs)
+    slope = F.col("sxy") / F.lit(sxx)
+    mean = F.col("sy") / n
+    # Squared deviations of the years with clearing and of the others, all terms positive, so
+    # values that differ by little still have a sum above zero.
+    sst = (F.col("m") * (F.col("var") + F.pow(F.col("mean") - mean, 2))
+           + (n - F.col("m")) * mean * mean)
+    equal = (F.col("m") == n) & (F.col("low") == F.col("high"))
     return stats.select(
         "biome", "id_loi", "gid", slope.alias("slope"),
-        F.greatest(intercept + slope * F.lit(float(target)), F.lit(0.0)).alias("forecast"),
-        F.when(sst > F.lit(1e-12) * F.col("syy"), ssr / sst).alias("r2"))
+        F.greatest(mean + slope * F.lit(target - middle), F.lit(0.0)).alias("forecast"),
+        F.when(~equal, F.try_divide(slope * F.col("sxy"), sst)).alias("r2"))
 
 
 def majority_zone(polys: DataFrame, shapes: DataFrame,
@@ -217,8 +220,10 @@ def nearest_zone(polys: DataFrame, shapes: DataFrame, start_radius: float = 0.5,
     touching = intersections(base, shapes).select("uid").distinct()
     outside = base.join(touching, "uid", "left_anti")
     outside = session.cut_lineage(outside)
-    extent = shapes.agg(F.min("zxmin"), F.min("zymin"), F.max("zxmax"), F.max("zymax")).first()
-    span = max(extent[2] - extent[0], extent[3] - extent[1]) if extent[0] is not None else 0.0
+    # No polygon is farther from a zone than the two sides of the box around both together.
+    boxes = shapes.select("zxmin", "zymin", "zxmax", "zymax").union(outside.select(*SP.BOX))
+    extent = boxes.agg(F.min("zxmin"), F.min("zymin"), F.max("zxmax"), F.max("zymax")).first()
+    span = extent[2] - extent[0] + extent[3] - extent[1] if extent[0] is not None else 0.0
     results = []
     radius = start_radius
     pending = outside
@@ -236,7 +241,7 @@ def nearest_zone(polys: DataFrame, shapes: DataFrame, start_radius: float = 0.5,
         best = session.cut_lineage(best)
         results.append(best)
         pending = session.cut_lineage(pending.join(best.select("uid"), "uid", "left_anti"))
-        if pending.isEmpty() or radius > span * 2 + 1:
+        if pending.isEmpty() or radius > span:
             break
         radius *= growth
     out = results[0]
@@ -297,6 +302,8 @@ def polygon_clusters(polys: DataFrame, cell_size: float = SP.POLYGON_CELL_SIZE,
         cached = updated
         if moved == 0:
             break
+    else:
+        raise RuntimeError(f"clusters are not final after {max_rounds} rounds; raise max_rounds")
     members = nodes.join(labels, "uid", "left").withColumn(
         "label", F.coalesce(F.col("label"), F.col("uid")))
     sizes = members.groupBy("label").agg(

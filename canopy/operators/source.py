@@ -24,7 +24,7 @@ SOURCE_COLUMNS = ("uid", "biome", "class_name", "state", "scene_id", "image_date
 
 def mapping_year(class_name: Column) -> Column:
     """Year Y of a class named exactly 'd' followed by four digits, else null."""
-    return F.when(class_name.rlike(r"^d[0-9]{4}$"),
+    return F.when(class_name.rlike(r"^d[0-9]{4}\z"),
                   F.substring(class_name, 2, 4).cast("int"))
 
 

@@ -6,6 +6,8 @@ folder and are never modified. Everything a job writes goes under the warehouse
 - ``period_added``: periods added by ingest (appended)
 - ``staged``, ``pieces``, ``quarantine``: partitioned by biome and year, replaced per partition
 - ``features``: fact rows appended by runs, partitioned by run and period
+- ``features_versions``: whole fact tables after a period was replaced; ``features_current``
+  names the one that readers follow
 - ``control``: stage records (appended)
 
 Readers see the union of the input table and the warehouse table, so a job behaves as if it had
@@ -17,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +28,10 @@ from canopy.sources import tables as TB
 
 FEATURES_OUT_SCHEMA = T.StructType(TB.SCHEMAS["features"].fields + [
     T.StructField("area", T.DoubleType(), True)])
+_RUN_SCHEMA = T.StructType(FEATURES_OUT_SCHEMA.fields + [T.StructField("run_id", T.StringType())])
+#: Versions of the fact table: where each lies, and the appended runs that it already holds.
+_POINTER_SCHEMA = T.StructType([T.StructField("number", T.LongType()), T.StructField("path", T.StringType()),
+                                T.StructField("runs", T.ArrayType(T.StringType()))])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -80,9 +86,30 @@ class Warehouse:
         return self.inputs.period.unionByName(added)
 
     def features(self) -> DataFrame:
-        """Earlier facts plus the facts appended by runs in this warehouse."""
-        written = self._read_or_empty("features", FEATURES_OUT_SCHEMA)
-        return self.inputs.features.unionByName(written.select(*TB.SCHEMAS["features"].names))
+        """The current version of the fact table, or the input where none was replaced yet, plus
+        the facts that runs have appended since."""
+        current = self._current_features()
+        names = TB.SCHEMAS["features"].names
+        if current is None:
+            written = self._read_or_empty("features", FEATURES_OUT_SCHEMA)
+            return self.inputs.features.unionByName(written.select(*names))
+        written = self._read_or_empty("features", _RUN_SCHEMA).where(~F.col("run_id").isin(current.runs))
+        version = self.spark.read.schema(FEATURES_OUT_SCHEMA).parquet(current.path)
+        return version.select(*names).unionByName(written.select(*names))
+
+    def _current_features(self) -> Row | None:
+        return self._read_or_empty("features_current", _POINTER_SCHEMA).orderBy(F.desc("number")).first()
+
+    def replace_features(self, table: DataFrame, name: str) -> DataFrame:
+        """Write ``table`` as a new version of the whole fact table, then point readers to it. The
+        pointer is one row in one file, so readers see the old version or the new one."""
+        current = self._current_features()
+        runs = [r.run_id for r in self._read_or_empty("features", _RUN_SCHEMA).select("run_id").distinct().collect()]
+        path = f"{self.path('features_versions')}/v={name}"
+        table.write.parquet(path)
+        number = current.number + 1 if current else 0
+        self.append(self.spark.createDataFrame([(number, path, runs)], _POINTER_SCHEMA).coalesce(1), "features_current")
+        return self.spark.read.schema(FEATURES_OUT_SCHEMA).parquet(path)
 
     def control(self) -> DataFrame:
         added = self._read_or_empty("control", TB.SCHEMAS["control"])
