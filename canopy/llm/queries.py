@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from canopy.llm import (decontamination, ngram_join, packing, rules, shards, substrings, surrogates,
                         token_counts, tokens, toxicity, training_order)
-from canopy.session import checkpoint_dir, cut_lineage
+from canopy.session import checkpoint_dir
 
 SEQUENCE_LENGTH = 4096
 #: For runs whose surrogates nobody has to trace; a real corpus takes a key of its own.
@@ -66,7 +66,8 @@ def training_order_index(spark: SparkSession, folder: str) -> DataFrame:
     length = 2048
     records = training_order.sequences(_table(spark, folder, "documents"), _tokenizer_file("word_bpe_49k.json"), length)
     target = f"{checkpoint_dir(spark).rstrip('/')}/canopy-shards-{uuid.uuid4().hex}"
-    return training_order.write_shards(cut_lineage(records), target, length)
+    records.write.option("compression", "zstd").parquet(f"{target}/records")
+    return training_order.write_shards(spark.read.parquet(f"{target}/records"), f"{target}/shards", length)
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
