@@ -34,8 +34,9 @@ def _count_of(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
-def _repeated_window_words(word_list: Column, size: int = 5) -> Column:
-    """Words covered by a run of ``size`` words that the text holds twice or more."""
+def _repeated_window_words(word_list: Column) -> Column:
+    """Words covered by a run of five words that the text holds twice or more."""
+    size = 5
     codes = F.transform(word_list, lambda w: F.xxhash64(w))
 
     def of_codes(c: Column) -> Column:
@@ -78,19 +79,19 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     body = F.coalesce(docs[f"`{text}`"], F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: F.length(F.translate(x, SPACES, "")) > 0)
-    per_text = _single(words(body), lambda w: F.struct(
-        F.size(w).cast("long").alias("n_words"), _repeated_window_words(w).alias("n_repeat_words")))
     per_line = _single(lines, lambda x: F.struct(
         F.size(x).cast("long").alias("n_lines"),
         (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
-    return (docs.withColumns({"__text": per_text, "__line": per_line,
+    # Each count stands alone: where only a verdict is asked for, Spark evaluates just the counts
+    # that the cascade gets to.
+    return (docs.withColumns({"__line": per_line,
+                              "n_words": F.size(words(body)).cast("long"),
+                              "n_repeat_words": _single(words(body), _repeated_window_words),
                               "word_chars": F.length(F.translate(body, SPACES, "")).cast("long"),
                               "n_symbols": _count_of(body, SYMBOLS).cast("long")})
-            .withColumns({"n_words": F.col("__text.n_words"),
-                          "n_repeat_words": F.col("__text.n_repeat_words"),
-                          "n_lines": F.col("__line.n_lines"),
+            .withColumns({"n_lines": F.col("__line.n_lines"),
                           "n_dup_lines": F.col("__line.n_dup_lines")})
-            .drop("__text", "__line"))
+            .drop("__line"))
 
 
 BASE_RULES = (
