@@ -212,27 +212,21 @@ def latest_source_revision(spark: SparkSession, root: str,
                            warehouse: str | None = None) -> DataFrame:
     """Upsert the latest version of each polygon into the current-polygon table."""
     wh = _wh(spark, root, warehouse)
-    path = wh.path("current")
-    current = spark.read.parquet(path) if _exists(spark, path) else None
-    merged = S.upsert_current(current.drop("versions") if current is not None else None,
-                              wh.source())
-    merged = session.cut_lineage(merged)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    return has_data(spark, path)
+    delivery, current, path = wh.source(), wh.version("current"), wh.path("revisions")
+    known = spark.read.parquet(path) if has_data(spark, path) else None
+    if current is None or known is None:
+        merged = S.latest_source_revision(delivery)
+    else:
+        merged = S.upsert_current(current, delivery, known)
+    # The list of revisions comes first: a rerun after a stop then counts each of them once.
+    wh.append(S.new_revisions(delivery, known), "revisions")
+    return wh.publish(merged, "current")
 
 
 def source_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Merge the delivery's versions into the history table with validity intervals."""
     wh = _wh(spark, root, warehouse)
-    path = wh.path("history")
-    history = spark.read.parquet(path) if _exists(spark, path) else None
-    merged = session.cut_lineage(S.merge_history(history, wh.source()))
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return wh.publish(S.merge_history(wh.version("history"), wh.source()), "history")
 
 
 def duplicate_polygons(spark: SparkSession, root: str) -> DataFrame:
@@ -375,10 +369,7 @@ def subdivide(spark: SparkSession, root: str, max_vertices: int = I.MAX_VERTICES
 def _ingest_jobs(wh: Warehouse) -> DataFrame:
     t = wh.inputs
     resolved = C.resolved_biomes(t.job_config)
-    settings = t.job_config.select(C.trim_space(F.col("biome")).alias("biome"), "source_table",
-                                   "year").where(F.col("year").isNotNull())
-    return (resolved.select("biome", "year")
-            .join(settings.dropDuplicates(["biome", "year"]), ["biome", "year"], "left"))
+    return resolved.select("biome", "year").join(C.source_tables(t.job_config), "biome", "left")
 
 
 def _of_jobs(rows: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -646,12 +637,12 @@ def cumulative_loss_by_zone(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     last = (A.clearing_rows(S.latest_source_revision(t.yearly_deforestation))
             .groupBy("biome").agg(F.max("year").alias("last_year")))
-    return A.cumulative_loss(_zya(t), last)
+    return A.cumulative_loss(session.cut_lineage(_zya(t)), last)
 
 
 def year_over_year_change(spark: SparkSession, root: str) -> DataFrame:
     """Change in cleared area per zone from one mapping year to the next."""
-    return A.year_over_year(_zya(_t(spark, root)))
+    return A.year_over_year(session.cut_lineage(_zya(_t(spark, root))))
 
 
 def top_zones_by_loss(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

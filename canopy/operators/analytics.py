@@ -429,14 +429,25 @@ def area_quantiles(clearing: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
 
 
+#: Polygons of one shape that a single task pairs with all others of that shape.
+PAIR_BLOCK = 1000
+
+
 def duplicate_polygons(current: DataFrame) -> DataFrame:
-    """Pairs of different uids whose shapes are equal as point sets."""
+    """Pairs of different uids whose shapes are equal as point sets. A shape delivered very often is
+    paired in blocks of ``PAIR_BLOCK`` polygons, so no task makes all pairs of one shape."""
     keyed = current.where(F.col("geom").isNotNull()).select(
         "uid", "class_name", G.canonical(F.col("geom")).alias("k")).where(
         F.col("k").isNotNull()).select("uid", "class_name", F.sha2(F.col("k"), 256).alias("k"))
-    a = keyed.select(F.col("uid").alias("uid_a"), F.col("class_name").alias("ca"), "k")
-    b = keyed.select(F.col("uid").alias("uid_b"), F.col("class_name").alias("cb"), "k")
-    return (a.join(b, "k").where(F.col("uid_a") < F.col("uid_b"))
+    keyed = session.cut_lineage(keyed)
+    blocks = keyed.groupBy("k").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "k", F.ceil(F.col("n") / PAIR_BLOCK).alias("blocks"))
+    keyed = keyed.join(blocks, "k")
+    a = keyed.select(F.col("uid").alias("uid_a"), F.col("class_name").alias("ca"), "k",
+                     F.pmod(F.xxhash64("uid"), "blocks").alias("block"))
+    b = keyed.select(F.col("uid").alias("uid_b"), F.col("class_name").alias("cb"), "k",
+                     F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    return (a.join(b, ["k", "block"]).where(F.col("uid_a") < F.col("uid_b"))
             .select("uid_a", "uid_b", (F.col("ca") == F.col("cb")).alias("same_class")))
 
 

@@ -90,6 +90,15 @@ def resolved_biomes(job_config: DataFrame, known=KNOWN_BIOMES) -> DataFrame:
     return requested_biomes(job_config, known).where(F.col("status") == "ok").drop("status")
 
 
+def source_tables(job_config: DataFrame) -> DataFrame:
+    """The delivery table of each biome, from its first configured row in table order; null where
+    that row names none."""
+    rows = job_config.where(F.col("year").isNotNull()).withColumn(
+        "_order", F.monotonically_increasing_id())
+    return settle(rows.groupBy(trim_space(F.col("biome")).alias("biome")).agg(
+        F.min_by("source_table", "_order").alias("source_table")))
+
+
 def configured_datasets(job_config: DataFrame, known=KNOWN_BIOMES) -> DataFrame:
     """One row per distinct trimmed biome: whether it has settings and is a known biome."""
     out = (job_config.select(trim_space(F.col("biome")).alias("biome"), "year")

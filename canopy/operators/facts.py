@@ -54,22 +54,18 @@ def facts_by_run(features: DataFrame) -> DataFrame:
     base = features.select(*FACT_COLUMNS[:5], F.md5(F.col("geom")).alias("_h"),
                            F.col("geom").isNull().alias("_null"),
                            G.describe(F.col("geom")).getField("empty").alias("_empty"))
-    totals = base.groupBy("created_at").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("_empty"), 1)).alias("empty_geoms"),
-        F.count(F.when(F.col("_null"), 1)).alias("null_geoms"))
-    distinct_rows = base.dropDuplicates(
-        ["created_at", "id_period", "id_data_loi_loinames", "id_data_class", "gid_polygon", "_h"])
-    per_run = distinct_rows.groupBy("created_at").agg(F.count(F.lit(1)).alias("_distinct"))
-    periods = (base.select("created_at", "id_period").distinct()
-               .groupBy("created_at").agg(F.count("id_period").alias("periods")))
-    links = (base.select("created_at", "id_data_loi_loinames").distinct()
-             .groupBy("created_at").agg(F.count("id_data_loi_loinames").alias("links")))
-    return (totals.join(per_run, "created_at").join(periods, "created_at", "left")
-            .join(links, "created_at", "left")
-            .select("created_at", "rows", (F.col("rows") - F.col("_distinct")).alias("repeated"),
-                    F.coalesce("periods", F.lit(0)).alias("periods"),
-                    F.coalesce("links", F.lit(0)).alias("links"), "empty_geoms", "null_geoms"))
+    # One scan: equal rows first, then each period and link of a run, which are few, then runs.
+    equal = base.groupBy(*FACT_COLUMNS[:5], "_h").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("_empty").alias("empty_geoms"),
+        F.count_if("_null").alias("null_geoms"))
+    per_link = equal.groupBy("created_at", "id_period", "id_data_loi_loinames").agg(
+        F.sum("rows").alias("rows"), F.sum(F.col("rows") - 1).alias("repeated"),
+        F.sum("empty_geoms").alias("empty_geoms"), F.sum("null_geoms").alias("null_geoms"))
+    return per_link.groupBy("created_at").agg(
+        F.sum("rows").alias("rows"), F.sum("repeated").alias("repeated"),
+        F.count_distinct("id_period").alias("periods"),
+        F.count_distinct("id_data_loi_loinames").alias("links"),
+        F.sum("empty_geoms").alias("empty_geoms"), F.sum("null_geoms").alias("null_geoms"))
 
 
 def orphan_facts(features: DataFrame, period: DataFrame, dataset_zone: DataFrame,
@@ -100,12 +96,9 @@ def distinct_facts_with_area(features: DataFrame) -> DataFrame:
 
 
 def _pieces_and_area(rows: DataFrame, keys) -> DataFrame:
-    """Distinct gid_polygon count (two-stage, exact) and summed area per key."""
-    keys = list(keys)
-    area = rows.groupBy(*keys).agg(F.sum("area").alias("area"))
-    pieces = (rows.select(*keys, "gid_polygon").distinct().groupBy(*keys)
-              .agg(F.count("gid_polygon").alias("pieces")))
-    return area.join(pieces, keys)
+    """Distinct gid_polygon count (exact) and summed area per key, in two stages over one scan."""
+    return (rows.groupBy(*keys, "gid_polygon").agg(F.sum("area").alias("area"))
+            .groupBy(*keys).agg(F.sum("area").alias("area"), F.count("gid_polygon").alias("pieces")))
 
 
 def export_data(features: DataFrame, dataset_zone: DataFrame, zone_layer: DataFrame,

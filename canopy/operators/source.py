@@ -78,13 +78,21 @@ def latest_source_revision(source: DataFrame) -> DataFrame:
             .where(F.col("_rn") == 1).drop("_rn", "_dr"))
 
 
-def upsert_current(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
+def upsert_current(current: DataFrame, delivery: DataFrame, revisions: DataFrame) -> DataFrame:
     """Upsert a delivery into the current-polygon table: the latest version per uid wins.
-    ``versions`` counts the distinct versions seen in the current row and the delivery."""
-    rows = delivery.select(*SOURCE_COLUMNS)
-    if current is not None:
-        rows = current.select(*SOURCE_COLUMNS).unionByName(rows)
-    return latest_source_revision(rows)
+    ``revisions`` holds uid and updated_at of all earlier deliveries, so that ``versions`` also
+    counts those that the current table no longer has."""
+    rows = current.select(*SOURCE_COLUMNS).unionByName(delivery.select(*SOURCE_COLUMNS))
+    counts = (rows.select("uid", "updated_at").unionByName(revisions.select("uid", "updated_at"))
+              .distinct().groupBy(F.col("uid").alias("_uid")).agg(F.count("updated_at").alias("versions")))
+    latest = latest_source_revision(rows).drop("versions")
+    return latest.join(counts, latest["uid"].eqNullSafe(counts["_uid"])).drop("_uid")
+
+
+def new_revisions(delivery: DataFrame, revisions: DataFrame | None) -> DataFrame:
+    """uid and updated_at of delivered versions that ``revisions`` does not list yet."""
+    found = delivery.select("uid", "updated_at").distinct()
+    return found if revisions is None else found.join(revisions, ["uid", "updated_at"], "left_anti")
 
 
 def source_history(source: DataFrame) -> DataFrame:
@@ -170,7 +178,7 @@ def quality_report(source: DataFrame) -> DataFrame:
         F.count(F.when(F.col("i.kind") == "Unparseable", 1)).alias("unparseable"),
         F.count(F.when(F.col("srid").isNull() | (F.col("srid") != SRID), 1)).alias("bad_srid"),
         F.count(F.when(polygonal & ~F.col("i.empty") & ~F.col("i.valid"), 1)).alias("invalid"),
-        F.count(F.when(F.col("i.parts") > 1, 1)).alias("multi_part"),
+        F.count(F.when(polygonal & (F.col("i.parts") > 1), 1)).alias("multi_part"),
         F.count(F.when(F.col("i.holes") > 0, 1)).alias("with_holes"),
         F.max("i.vertices").alias("max_vertices"),
     )

@@ -57,15 +57,14 @@ def ensure_pieces(wh: Warehouse, plan: DataFrame, job_config: DataFrame,
     missing = needed.join(have, ["biome", "year"], "left_anti")
     if missing.isEmpty():
         return
-    settings = (job_config.select(C.trim_space(F.col("biome")).alias("biome"), "source_table")
-                .where(F.col("source_table").isNotNull()).dropDuplicates(["biome"]))
-    jobs = missing.join(settings, "biome", "left")
+    jobs = missing.join(C.source_tables(job_config), "biome", "left")
     I.stage(wh, jobs, max_vertices)
 
 
 def candidate_facts(wh: Warehouse, r: Resolved, run_ts: dt.datetime,
                     cell_size: float = SP.ZONE_CELL_SIZE) -> DataFrame:
-    """One row per piece and eligible zone link of every work item, before the append."""
+    """One row per piece and eligible zone link of every work item, before the append. A piece meets
+    each zone once, whatever the number of layers and periods that ask for the pair."""
     items = r.plan.select("biome", "year", F.col("id_loi").cast("long"), "id_period")
     keys = items.select("biome", "year").distinct().collect()
     pieces = (wh.pieces()
@@ -73,14 +72,13 @@ def candidate_facts(wh: Warehouse, r: Resolved, run_ts: dt.datetime,
                      & F.col("year").isin(sorted({k.year for k in keys})))
               .select("biome", "year", "fid", "geom", *SP.BOX)
               .join(F.broadcast(items.select("biome", "year").distinct()), ["biome", "year"],
-                    "left_semi")
-              .join(F.broadcast(items), ["biome", "year"]))
-    zones = (r.members.select("biome", "id_loi", "gid").distinct()
-             .join(F.broadcast(SP.repaired_zones(wh.inputs.zone)), "gid"))
-    cands = SP.zone_candidates(pieces, zones, cell_size, on=("biome", "id_loi"))
-    over = SP.overlay_pairs(cands)
-    links = r.members.select("biome", "id_loi", "gid", "id_data_loi_loinames")
-    return (over.join(F.broadcast(links), ["biome", "id_loi", "gid"])
+                    "left_semi"))
+    links = (r.members.select("biome", F.col("id_loi").cast("long"), "gid", "id_data_loi_loinames")
+             .join(F.broadcast(items), ["biome", "id_loi"]).drop("id_loi"))
+    zones = links.select("biome", "gid").distinct().join(
+        SP.broadcast_if_small(SP.repaired_zones(wh.inputs.zone)), "gid")
+    over = SP.overlay_pairs(SP.zone_candidates(pieces, zones, cell_size, on=("biome",)))
+    return (over.join(SP.broadcast_if_small(links), ["biome", "year", "gid"])
             .join(F.broadcast(r.classes), "biome")
             .select("id_period", "id_data_loi_loinames", "id_data_class",
                     F.lit(run_ts).cast("timestamp").alias("created_at"),

@@ -98,10 +98,8 @@ def stage(wh: Warehouse, jobs: DataFrame, max_vertices: int = MAX_VERTICES) -> d
 def ingest(wh: Warehouse, job_config: DataFrame, max_vertices: int = MAX_VERTICES) -> DataFrame:
     """Run ingest for every resolved biome; one summary row per biome."""
     resolved = C.resolved_biomes(job_config)
-    settings = job_config.select(C.trim_space(F.col("biome")).alias("biome"), "source_table",
-                                 "year").where(F.col("year").isNotNull())
-    jobs = (resolved.select("biome", "year", "id_data")
-            .join(settings.dropDuplicates(["biome", "year"]), ["biome", "year"], "left"))
+    jobs = resolved.select("biome", "year", "id_data").join(
+        C.source_tables(job_config), "biome", "left")
     plan = C.next_period(jobs, wh.period())
     plan_rows = plan.collect()
     added = [r for r in plan_rows if r.action == "added"]

@@ -8,6 +8,8 @@ folder and are never modified. Everything a job writes goes under the warehouse
 - ``features``: fact rows appended by runs, partitioned by run and period
 - ``features_versions``: whole fact tables after a period was replaced; ``features_current``
   names the one that readers follow
+- ``current``, ``history``: the source's latest polygons and all their versions, published as
+  whole new versions in the same way; ``revisions`` lists the deliveries of each polygon
 - ``control``: stage records (appended)
 
 Readers see the union of the input table and the warehouse table, so a job behaves as if it had
@@ -79,7 +81,9 @@ class Warehouse:
         return self.spark.createDataFrame([], schema)
 
     def source(self, name: str = "yearly_deforestation") -> DataFrame:
-        return TB.read_table(self.spark, self.root, name)
+        """A delivery table. Biomes may be delivered in tables of their own, all of one schema."""
+        return TB.read_path(self.spark, TB.table_path(self.root, name),
+                            TB.SCHEMAS["yearly_deforestation"], name)
 
     def period(self) -> DataFrame:
         added = self._read_or_empty("period_added", TB.SCHEMAS["period"])
@@ -88,7 +92,7 @@ class Warehouse:
     def features(self) -> DataFrame:
         """The current version of the fact table, or the input where none was replaced yet, plus
         the facts that runs have appended since."""
-        current = self._current_features()
+        current = self._current("features")
         names = TB.SCHEMAS["features"].names
         if current is None:
             written = self._read_or_empty("features", FEATURES_OUT_SCHEMA)
@@ -97,18 +101,35 @@ class Warehouse:
         version = self.spark.read.schema(FEATURES_OUT_SCHEMA).parquet(current.path)
         return version.select(*names).unionByName(written.select(*names))
 
-    def _current_features(self) -> Row | None:
-        return self._read_or_empty("features_current", _POINTER_SCHEMA).orderBy(F.desc("number")).first()
+    def _current(self, name: str) -> Row | None:
+        return self._read_or_empty(f"{name}_current", _POINTER_SCHEMA).orderBy(F.desc("number")).first()
+
+    def _point(self, name: str, path: str, runs: list[str]) -> None:
+        """Send readers of a versioned table to ``path``. The pointer is one row in one file, so
+        they see the old version or the new one."""
+        current = self._current(name)
+        number = current.number + 1 if current else 0
+        self.append(self.spark.createDataFrame([(number, path, runs)], _POINTER_SCHEMA).coalesce(1),
+                    f"{name}_current")
+
+    def version(self, name: str) -> DataFrame | None:
+        """The current version of a table written by ``publish``; None before the first."""
+        current = self._current(name)
+        return self.spark.read.parquet(current.path) if current else None
+
+    def publish(self, table: DataFrame, name: str) -> DataFrame:
+        """Write ``table`` as the new version of ``name``. A failed write leaves the old one."""
+        path = f"{self.path(name)}_versions/v={uuid.uuid4().hex}"
+        table.write.parquet(path)
+        self._point(name, path, [])
+        return self.spark.read.parquet(path)
 
     def replace_features(self, table: DataFrame, name: str) -> DataFrame:
-        """Write ``table`` as a new version of the whole fact table, then point readers to it. The
-        pointer is one row in one file, so readers see the old version or the new one."""
-        current = self._current_features()
+        """Write ``table`` as a new version of the whole fact table, then point readers to it."""
         runs = [r.run_id for r in self._read_or_empty("features", _RUN_SCHEMA).select("run_id").distinct().collect()]
         path = f"{self.path('features_versions')}/v={name}"
         table.write.parquet(path)
-        number = current.number + 1 if current else 0
-        self.append(self.spark.createDataFrame([(number, path, runs)], _POINTER_SCHEMA).coalesce(1), "features_current")
+        self._point("features", path, runs)
         return self.spark.read.schema(FEATURES_OUT_SCHEMA).parquet(path)
 
     def control(self) -> DataFrame:

@@ -44,7 +44,7 @@ def overlay_rows(current: DataFrame, plan: DataFrame, members: DataFrame,
     items = polys.select("uid", "biome", "year", "bucket", "geom", *SP.BOX).join(
         F.broadcast(plan), ["biome", "year"])
     zones = (members.select("biome", "id_loi", "gid").distinct()
-             .join(F.broadcast(SP.repaired_zones(zone)), "gid"))
+             .join(SP.broadcast_if_small(SP.repaired_zones(zone)), "gid"))
     pairs = SP.relate_pairs(SP.zone_candidates(items, zones, on=("biome", "id_loi")))
     links = members.select("biome", "id_loi", "gid", "id_data_loi_loinames")
     return (pairs.where(F.col("area") > 0).join(F.broadcast(links), ["biome", "id_loi", "gid"])
