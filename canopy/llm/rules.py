@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -45,14 +46,14 @@ def _repeated_window_words(word_list: Column) -> Column:
 
     def of_runs(r: Column) -> Column:
         # Most texts repeat nothing; only the others are sorted.
-        placed = F.array_sort(F.transform(r, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
+        placed = F.sort_array(F.transform(r, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
         return F.when(F.size(F.array_distinct(r)) == F.size(r), 0).otherwise(_single(placed, of_sorted))
 
     def of_sorted(s: Column) -> Column:
         # Equal runs are neighbours once sorted.
         twice = F.filter(s, lambda x, i: (x["h"] == F.get(s, i - 1)["h"])
                          | (x["h"] == F.get(s, i + 1)["h"]))
-        return _single(F.array_sort(F.transform(twice, lambda x: x["at"])), of_starts)
+        return _single(F.sort_array(F.transform(twice, lambda x: x["at"])), of_starts)
 
     def of_starts(p: Column) -> Column:
         # Each repeated run adds its words up to the start of the next repeated run.
@@ -131,12 +132,14 @@ def order_by_yield(sample: DataFrame, rules: Sequence[Rule], repeats: int = 1) -
 
 def cascade(rules: Sequence[Rule]) -> Column:
     """Name of the first rule, in the given order, that rejects the row; null when none does.
-    Later rules are not evaluated."""
-    first, *rest = rules
-    verdict = F.when(F.expr(first.rejects), first.name)
-    for rule in rest:
-        verdict = verdict.when(F.expr(rule.rejects), rule.name)
-    return verdict
+    Later rules are not evaluated, and a count that rules name more than once is computed once."""
+    verdict = " ".join(f"WHEN {r.rejects} THEN '{r.name}'" for r in rules)
+    verdict = f"CASE {verdict} END"
+    for count in ("n_words", "word_chars"):
+        if len(re.findall(rf"\b{count}\b", verdict)) > 1:
+            # The lambda's variable stands in for the column of the same name.
+            verdict = f"get(transform(array({count}), {count} -> {verdict}), 0)"
+    return F.expr(verdict)
 
 
 def judge(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_rows: int = 2000) -> DataFrame:
