@@ -251,7 +251,8 @@ def assign_gid(spark: SparkSession, root: str) -> DataFrame:
     jobs = C.resolved_biomes(t.job_config).select("biome", "year")
     rows = S.geometry_contract(S.extract_jobs(t.yearly_deforestation, jobs)).where(
         F.col("verdict") == "ok")
-    return S.assign_gid(rows).select("biome", "year", "gid", "uid", "geom")
+    # The numbering reads its rows several times; the geometry check runs once.
+    return S.assign_gid(session.cut_lineage(rows)).select("biome", "year", "gid", "uid", "geom")
 
 
 # ----------------------------------------------------------------- geometry jobs

@@ -139,16 +139,18 @@ def with_repaired(df: DataFrame, geom: str = "geom") -> DataFrame:
 
 
 def assign_gid(rows: DataFrame, range_rows: int = GID_RANGE_ROWS) -> DataFrame:
-    """Number rows 1..n per (biome, year) in uid order. Each biome-year is cut into uid ranges
-    numbered in parallel; a small table of range counts gives each range its offset."""
-    stats = rows.groupBy("biome", "year").agg(
-        F.min("uid").alias("_lo"), F.max("uid").alias("_hi"), F.count(F.lit(1)).alias("_n"))
-    ranges = F.greatest(F.ceil(F.col("_n") / F.lit(range_rows)), F.lit(1))
-    stats = stats.withColumn(
-        "_width", F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + 1) / ranges), F.lit(1)))
-    banded = rows.join(F.broadcast(stats.select("biome", "year", "_lo", "_width")),
-                       ["biome", "year"]).withColumn(
-        "_band", F.floor((F.col("uid") - F.col("_lo")) / F.col("_width")))
+    """Number rows 1..n per (biome, year) in uid order. Each biome-year is cut at quantiles of uid
+    into ranges of about equal count, numbered in parallel; a small table of range counts gives
+    each range its offset. Rows without uid come first."""
+    largest = rows.groupBy("biome", "year").count().agg(F.max("count")).first()[0] or 0
+    ranges = -(-largest // range_rows)
+    cuts = F.array().cast("array<bigint>")
+    if ranges > 1:
+        cuts = F.percentile_approx("uid", [i / ranges for i in range(1, ranges)], 100 * ranges)
+    stats = rows.groupBy("biome", "year").agg(cuts.alias("_cuts"))
+    passed = F.filter(F.coalesce("_cuts", F.array().cast("array<bigint>")), lambda c: F.col("uid") > c)
+    banded = (rows.join(F.broadcast(stats), ["biome", "year"])
+              .withColumn("_band", F.size(passed)).drop("_cuts"))
     counts = banded.groupBy("biome", "year", "_band").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.withColumn(
         "_offset",
@@ -158,7 +160,7 @@ def assign_gid(rows: DataFrame, range_rows: int = GID_RANGE_ROWS) -> DataFrame:
     return (banded.join(F.broadcast(offsets.select("biome", "year", "_band", "_offset")),
                         ["biome", "year", "_band"])
             .withColumn("gid", (F.row_number().over(w) + F.col("_offset")).cast("long"))
-            .drop("_lo", "_width", "_band", "_offset"))
+            .drop("_band", "_offset"))
 
 
 def quality_report(source: DataFrame) -> DataFrame:
