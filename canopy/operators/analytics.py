@@ -252,9 +252,9 @@ def nearest_zone(polys: DataFrame, shapes: DataFrame, start_radius: float = 0.5,
 
 def overlapping_polygons(polys: DataFrame,
                          cell_size: float = SP.POLYGON_CELL_SIZE) -> DataFrame:
-    pairs = SP.self_pairs(polys.select("uid", "biome", "year", "geom", "geom_area", *SP.BOX),
-                          cell_size, on=("biome", "year"))
-    rel = pairs.select("*", F.inline(G.relate(F.col("geom"), F.col("b_geom"))))
+    polys = session.cut_lineage(polys.select("uid", "biome", "year", "geom", "geom_area", *SP.BOX))
+    pairs = SP.self_pairs(polys.drop("geom"), cell_size, on=("biome", "year"))
+    rel = SP.with_shapes(pairs, polys).select("*", F.inline(G.relate(F.col("geom"), F.col("b_geom"))))
     pos = rel.where(F.col("area") > 0)
     return pos.select(
         F.col("uid").alias("uid_a"), F.col("b_uid").alias("uid_b"), "biome", "year",
@@ -270,10 +270,11 @@ def polygon_clusters(polys: DataFrame, cell_size: float = SP.POLYGON_CELL_SIZE,
     to the smallest label among its neighbours and then shortcuts labels (label of the label),
     which shortens long chains quickly. Labels only decrease and stay inside a component, so
     the final label is the smallest uid of the component."""
+    polys = session.cut_lineage(polys.select("uid", "biome", "year", "geom", "geom_area", *SP.BOX))
     nodes = polys.select("uid", "biome", "year", "geom_area")
-    pairs = SP.self_pairs(polys.select("uid", "biome", "year", "geom", *SP.BOX), cell_size,
+    pairs = SP.self_pairs(polys.select("uid", "biome", "year", *SP.BOX), cell_size,
                           on=("biome", "year"))
-    edges = pairs.where(F.size(G.relate(F.col("geom"), F.col("b_geom"))) > 0).select(
+    edges = SP.with_shapes(pairs, polys).where(F.size(G.relate(F.col("geom"), F.col("b_geom"))) > 0).select(
         F.col("uid").alias("src"), F.col("b_uid").alias("dst"))
     edges = session.cut_lineage(edges.unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))

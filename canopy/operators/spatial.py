@@ -98,17 +98,6 @@ def box_pairs(left: DataFrame, right: DataFrame, cell_size: float, on=(),
     return joined.where(overlap & home).drop("_cx", "_cy")
 
 
-def layer_zones(zone: DataFrame, zone_layer: DataFrame, layers=None) -> DataFrame:
-    """Zones of the given layers (all when None) with repaired geometry and boxes:
-    id_loi, gid, name, zgeom, zxmin..zymax. Zones without geometry are left out."""
-    zl = zone_layer.select("id_loi", F.col("gid_loinames").alias("gid"))
-    if layers is not None:
-        zl = zl.where(F.col("id_loi").isin([int(x) for x in layers]))
-    zl = zl.distinct()
-    shapes = repaired_zones(zone)
-    return zl.join(F.broadcast(shapes), "gid")
-
-
 def repaired_zones(zone: DataFrame) -> DataFrame:
     """gid, name, zgeom (repaired), zxmin..zymax, zarea for zones with a non-empty shape."""
     z = zone.where(F.col("geom").isNotNull()).select(
@@ -206,3 +195,11 @@ def self_pairs(polys: DataFrame, cell_size: float = POLYGON_CELL_SIZE, on=(),
             & (F.floor(F.greatest(F.col("ymin"), F.col("zymin")) / fine) == F.col("_cy")))
     return (joined.where(overlap & home & (F.col("uid") < F.col("b_uid")))
             .drop("_gx", "_gy", "_lvl", "_cx", "_cy"))
+
+
+def with_shapes(pairs: DataFrame, polys: DataFrame) -> DataFrame:
+    """Attach ``geom`` and ``b_geom`` to pairs of ``uid`` and ``b_uid``, so that a shape travels
+    once per pair found and not once per grid cell. ``polys`` has one row per uid."""
+    left = polys.select("uid", "geom")
+    right = polys.select(F.col("uid").alias("b_uid"), F.col("geom").alias("b_geom"))
+    return pairs.join(left, "uid").join(right, "b_uid")
