@@ -24,15 +24,30 @@ TITLES = {
     "": ["Dr", "Prof"],
 }
 _GENDER = {t: g for g, titles in TITLES.items() for t in titles}
-_NAME = re.compile(rf"(?<!\w)({'|'.join(sorted(_GENDER, key=len, reverse=True))})\.? ((?=[^\W\d_a-z]){_WORD}{{2,}})(?: ((?=[^\W\d_a-z]){_WORD}{{2,}}))?")
+#: Words with which people give their own name.
+INTRODUCTIONS = ["my name is", "mein Name ist", "ich heiße", "je m'appelle", "je m’appelle", "mon nom est", "me llamo",
+                 "mi nombre es", "меня зовут", "με λένε"]
+_NAME = re.compile(rf"(?<!\w)(?:({'|'.join(sorted(_GENDER, key=len, reverse=True))})\.?|(?i:{'|'.join(INTRODUCTIONS)}))"
+                   rf" ((?=[^\W\d_a-z]){_WORD}{{2,}})(?: ((?=[^\W\d_a-z]){_WORD}{{2,}}))?")
+_DATE = r"(?:(?:1\d|20)\d\d[./-]\d\d?[./-]\d\d?|[0-3]?\d[./-][0-3]?\d[./-](?:(?:1\d|20)\d\d|\d\d(?![./-]\d)))(?!\d)"
+_THOUSANDS = r"[1-9]\d?(?:(?: \d{3}){2,}(?! ?\d)|(?:\.\d{3}){2,}(?!\.?\d))"
+_GAP = r"(?: ?[/-] ?|[ .])"
+#: A gap that the same phone number goes on behind: neither a date nor another number begins there.
+_NEXT = rf"(?:{_GAP}(?=\d\d)(?!{_DATE}|0\d{{1,5}}[ /-]\d{{5}})|-(?=\d(?!\d)))"
+#: Decimals, a year before a number, and ranges of round numbers, which look like a phone number with one gap.
+_NO_PHONE = re.compile(r"[1-9]\d*\.\d+|(?:1[5-9]|20)\d\d(?: ?[/-] ?| )\d+|\d*00(?: ?[/-] ?| )\d*00")
 _PATTERNS = {      # by priority: a later match that overlaps an earlier one is left out
     "email": ("@", re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")),
     "secret": ("", re.compile(r"""(?i)(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)["']?\s*[=:]\s*["']?([\w+/-]{8,})""")),
     "key": ("", re.compile(r"(?<!\w)(?:A[KS]IA|gh[pousr]_|sk[-_]|xox[abp]-)([\w-]{16,})")),
     "address": (".", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)")),
     "account": ("", re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?\b")),
-    "card": ("", re.compile(r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)")),
-    "phone": ("", re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)|\d{2,5})(?:[ .-]\d{2,5}){2,4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)")),
+    "card": ("", re.compile(rf"(?<![\w.+])(?:{_DATE}|0\d{{1,5}}[ -]\d{{5,9}}(?!\d)|(\d(?:[ -]?\d){{12,18}})(?!\w))")),
+    "phone": ("", re.compile(
+        rf"(?<!\w)(?<!\d[./-])(?=[+(\d])(?:{_DATE}|{_THOUSANDS}|(?:[18][ .-])?("
+        rf"\+\d{{1,3}}{_GAP}?(?:\(\d{{1,5}}\){_GAP}?)?\d(?:{_NEXT}?\d){{4,11}}"
+        rf"|\(\d{{2,6}}\){_GAP}?\d(?:{_NEXT}?\d){{4,10}}"
+        rf"|(?:0\d{{1,5}}|\d{{2,5}})(?={_GAP})(?:{_NEXT}?\d){{3,13}})(?!\w|[./-]\d))")),
 }
 _DIGIT = re.compile(r"\d")
 _CONSONANTS, _VOWELS = "bdfgklmnprstvz", "aeiou"
@@ -143,7 +158,9 @@ def entities(text: str) -> list[tuple[str, int, int]]:
                     start, end = m.span(m.lastindex or 0)
                     if kind == "address" and max(map(int, m[0].split("."))) > 255:
                         continue
-                    if kind == "phone" and not 8 <= len(_DIGIT.findall(m[0])) <= 15:
+                    if kind in ("card", "phone") and not m[1]:
+                        continue
+                    if kind == "phone" and (not 8 <= len(_DIGIT.findall(m[1])) <= 15 or _NO_PHONE.fullmatch(m[1])):
                         continue
                     if all(end <= s or start >= e for _, s, e in found):
                         found.append((kind, start, end))
@@ -151,13 +168,16 @@ def entities(text: str) -> list[tuple[str, int, int]]:
 
 
 def names(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, gender) of each word of a name that stands behind a title, and of the same word
-    elsewhere in the text. Only given names have a gender; a single word is a family name."""
+    """(start, end, gender) of each word of a name that stands behind a title or an introduction, and
+    of the same word elsewhere in the text. Only given names have a gender; a single word is a family
+    name."""
     known: dict[str, str] = {}
     for m in _NAME.finditer(text):
-        if m[3]:
-            known.setdefault(m[2], _GENDER[m[1]])
-        known.setdefault(m[3] or m[2], "")
+        words = [w for w in m.group(2, 3) if w and w[0].isupper()]
+        if len(words) == 2:
+            known.setdefault(words[0], _GENDER.get(m[1], ""))
+        if words:
+            known.setdefault(words[-1], "")
     if not known:
         return []
     words = "|".join(map(re.escape, sorted(known, key=len, reverse=True)))
@@ -195,6 +215,11 @@ def replace_private(docs: DataFrame, key: bytes) -> DataFrame:
     0 replaced; a text without private data is unchanged; repeated rows get the same surrogates.
     The same key gives the same surrogates in every run over the same corpus; without the key they
     cannot be traced back.
+
+    Names are found where they stand behind one of ``TITLES`` or ``INTRODUCTIONS``, as one or two
+    capitalized words, and wherever the same text repeats these words. A name that a text gives in
+    no such place stays. Phone numbers have 8 to 15 digits and a plus sign, brackets or a gap; digits
+    without any of these stay, as do dates, decimals and numbers in thousands.
     """
     made = Surrogates(key, syllables_needed(docs, key))
     docs = docs.drop("n_replaced")
