@@ -50,6 +50,8 @@ _PATTERNS = {      # by priority: a later match that overlaps an earlier one is
         rf"|(?:0\d{{1,5}}|\d{{2,5}})(?={_GAP})(?:{_NEXT}?\d){{3,13}})(?!\w|[./-]\d))")),
 }
 _DIGIT = re.compile(r"\d")
+#: Country codes of phone numbers; those not named here have three digits.
+_COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 _CONSONANTS, _VOWELS = "bdfgklmnprstvz", "aeiou"
 _SCRIPTS = {       # the same sounds in each script
     "Latin": {}, "Cyrillic": str.maketrans(_CONSONANTS + _VOWELS, "бдфгклмнпрствз" + "аеиоу"),
@@ -116,7 +118,17 @@ class Surrogates:
         made = ("".join(out) + {"m": "n", "f": "na", "": "s"}[gender]).translate(_SCRIPTS[script])
         return made.upper() if word.isupper() else made.capitalize()
 
+    def _number(self, kind: str, text: str, abroad: bool) -> str:
+        """For digits and letters without what separates them; ``abroad`` if a country code leads."""
+        if kind == "card":
+            return text[0] + self.format_kept(text[1:], kind + text[0], lambda rest: luhn(text[0] + rest))
+        kept = 2 if kind == "account" else _COUNTRY.match(text).end() if abroad else 0      # the number's region
+        return text[:kept] + self.format_kept(text[kept:], kind + text[:kept])
+
     def of(self, kind: str, text: str) -> str:
+        if kind in ("card", "phone", "account"):       # one value however it is spaced
+            made = iter(self._number(kind, "".join(filter(str.isalnum, text)), text[0] == "+"))
+            return "".join(next(made) if c.isalnum() else c for c in text)
         if kind == "email":
             person, _, host = text.partition("@")
             site, _, top = host.rpartition(".")
@@ -127,13 +139,6 @@ class Surrogates:
                 value = value << 8 | int(part)
             value = self.permute(value, 1 << 32, kind)
             return ".".join(str(value >> s & 255) for s in (24, 16, 8, 0))
-        if kind == "card":
-            return text[0] + self.format_kept(text[1:], kind + text[0], lambda rest: luhn(text[0] + rest))
-        if kind == "phone" and text[0] == "+":
-            country = re.match(r"\+\d{1,3}(?=\D)|\+\d", text)[0]       # stays, as the number's region
-            return country + self.format_kept(text[len(country):], kind + country)
-        if kind == "account":
-            return text[:2] + self.format_kept(text[2:], kind + text[:2])
         return self.format_kept(text, kind)
 
     def replace(self, text: str) -> tuple[str, int]:
