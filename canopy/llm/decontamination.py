@@ -8,6 +8,7 @@ aligned, and only an alignment within the edit budget counts as found.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _FILTER_BITS = 24
+#: Texts of fewer characters are searched without edits, as whole words.
+_SHORT = 20
+_PIECE = re.compile(r"\w+|[^\w\s]")
 _RESULT = "doc_id long, item_id long, start long, end long, edits int"
 
 
@@ -83,10 +87,15 @@ class _Group:
 
 class Finder:
     """Searches texts for a block of benchmark items; ``error`` is the edit budget as a share of
-    an item's length. Items of fewer than ``shortest`` characters are too common to tell."""
-
-    def __init__(self, items: list[tuple[int, str]], error: float, shortest: int = 20):
-        self.items = [(i, _points(p)) for i, p in ((i, plain(t)) for i, t in items) if len(p) >= shortest]
+    an item's length. Items of fewer than ``shortest`` characters are left out."""
+
+    def __init__(self, items: list[tuple[int, str]], error: float, shortest: int = 1):
+        texts = [(i, p) for i, p in ((i, plain(t)) for i, t in items) if len(p) >= max(shortest, 1)]
+        self.items = [(i, _points(p)) for i, p in texts if len(p) >= _SHORT]
+        self.short: dict[str, list[tuple[int, str]]] = {}       # by their first word or sign
+        for i, p in texts:
+            if len(p) < _SHORT:
+                self.short.setdefault(_PIECE.match(p)[0], []).append((i, p))
         self.budget = [int(error * len(p)) for _, p in self.items]
         by_q: dict[int, list[int]] = {}
         for n, (_, p) in enumerate(self.items):
@@ -110,7 +119,7 @@ class Finder:
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
         """(item id, start, end, edits) of each item found, in characters of the plain text. Of
         places that overlap the one with the fewest edits is given."""
-        points, found = _points(text), []
+        points, found = _points(text), list(self._find_short(text)) if self.short else []
         for g in self.groups:
             codes = gram_codes(points, g.q)
             hit = np.flatnonzero(g.member[codes >> np.uint64(64 - _FILTER_BITS)])
@@ -123,6 +132,16 @@ class Finder:
             found += self._verify(points, g.item[runs], where - g.at[runs])
         return found
 
+    def _find_short(self, text: str) -> Iterator[tuple[int, int, int, int]]:
+        ends: dict[tuple[int, str], int] = {}
+        for piece in _PIECE.finditer(text):
+            for item in self.short.get(piece[0], ()):
+                start, end = piece.start(), piece.start() + len(item[1])
+                if start >= ends.get(item, 0) and text.startswith(item[1], start) \
+                        and not re.match(r"\w\w", text[end - 1:end + 1]):
+                    ends[item] = end
+                    yield item[0], start, end, 0
+
     def _verify(self, points: np.ndarray, item: np.ndarray, diagonal: np.ndarray) -> Iterator[tuple]:
         for n in np.unique(item):
             name, wanted = self.items[n]
@@ -143,7 +162,7 @@ class Finder:
                     yield last
 
 
-def _finders(benchmark: DataFrame, error: float, block: int) -> Iterator[Callable[[], Finder]]:
+def _finders(benchmark: DataFrame, error: float, block: int, shortest: int = 1) -> Iterator[Callable[[], Finder]]:
     """One function per block of benchmark items; called in a task it makes the block's finder."""
     spark = benchmark.sparkSession
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
@@ -151,17 +170,17 @@ def _finders(benchmark: DataFrame, error: float, block: int) -> Iterator[Callabl
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     for b in range(blocks):
         sent = spark.sparkContext.broadcast([tuple(r) for r in items.where(part == b).collect()])
-        yield lambda sent=sent: Finder(sent.value, error)
+        yield lambda sent=sent: Finder(sent.value, error, shortest)
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, error: float = 0.05, block: int = 5000) -> DataFrame:
     """Return doc_id, item_id, start, end and edits for each benchmark item found in a document.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Positions count characters of the
-    text in lower case with single spaces. Benchmark items are searched in blocks of about
-    ``block``, so what is sent to the tasks is bounded; the documents are read once for each block
-    and never shuffled. Null and empty texts hold nothing and are found nowhere; repeated rows are
-    searched each.
+    text in lower case with single spaces. Items of fewer than 20 characters are found as whole words
+    and without edits. Benchmark items are searched in blocks of about ``block``, so what is sent to
+    the tasks is bounded; the documents are read once for each block and never shuffled. Null and
+    empty texts hold nothing and are found nowhere; repeated rows are searched each.
     """
     out = docs.sparkSession.createDataFrame([], _RESULT)
     for make in _finders(benchmark, error, block):
@@ -179,9 +198,13 @@ def find_items(docs: DataFrame, benchmark: DataFrame, error: float = 0.05, block
     return out
 
 
-def clean(docs: DataFrame, benchmark: DataFrame, error: float = 0.05, block: int = 5000) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark item; see ``find_items``."""
-    for make in _finders(benchmark, error, block):
+def clean(docs: DataFrame, benchmark: DataFrame, error: float = 0.05, block: int = 5000, shortest: int = 20) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark item; see ``find_items``.
+
+    Items of fewer than ``shortest`` characters, such as a single name or number, stand in many texts
+    that have nothing to do with the benchmark, so no row is dropped for them; 1 counts every item.
+    """
+    for make in _finders(benchmark, error, block, shortest):
         def keep(batches: Iterator[pa.RecordBatch], make=make) -> Iterator[pa.RecordBatch]:
             finder = make()
             for batch in batches:

@@ -65,3 +65,13 @@ def test_items_are_found_up_to_the_budget(spark):
     assert left == {d[0] for d in docs} - {d for d, _ in want}
     assert D.find_items(table.limit(0), bench).count() == 0
     assert D.clean(table, bench.limit(0)).count() == len(docs)
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "Is it  Blue\nwhale? A blue whale."), (2, "blue whales, x+y=24"), (3, "(x+y=2) no"), (4, None)],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "blue whale"), (2, "x+y=2"), (3, " "), (4, "(x")], "item_id long, text string")
+    found = {tuple(r) for r in D.find_items(docs, bench).collect()}
+    assert found == {(1, 1, 6, 16, 0), (1, 1, 20, 30, 0), (3, 2, 1, 6, 0), (3, 4, 0, 2, 0)}
+    assert D.clean(docs, bench).count() == 4
+    assert {r.doc_id for r in D.clean(docs, bench, shortest=1).collect()} == {2, 4}
