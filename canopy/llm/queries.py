@@ -42,7 +42,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     pieces = tokens.pieces(docs, _tokenizer_file("word_bpe_49k.json"), SEQUENCE_LENGTH)
-    return packing.pack(pieces, SEQUENCE_LENGTH, rows=docs.count())
+    # A token takes a byte at least, so no text has more pieces than this; texts are not tokenized twice to count them.
+    most = F.floor(F.octet_length(F.coalesce("text", F.lit(""))) / SEQUENCE_LENGTH) + 1
+    return packing.pack(pieces, SEQUENCE_LENGTH, rows=docs.agg(F.sum(most)).first()[0] or 0)
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
