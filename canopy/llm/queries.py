@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import (decontamination, ngram_join, packing, rules, shards, substrings, surrogates,
-                        token_counts, tokens, toxicity, training_order)
+from canopy.llm import (decontamination, fill_in_middle, neighbours, ngram_join, packing, rules, shards,
+                        substrings, surrogates, token_counts, tokens, toxicity, training_order)
 from canopy.session import checkpoint_dir
 
 SEQUENCE_LENGTH = 4096
@@ -101,3 +101,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     scored = toxicity.score(docs, toxicity.fit(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector."""
+    return neighbours.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, and that its text can be rebuilt."""
+    texts = fill_in_middle.transform(_table(spark, folder, "documents"), seed=42)
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
