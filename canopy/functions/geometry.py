@@ -196,6 +196,16 @@ def distance(geom, other) -> Column:
     return _call("distance", geom, other)
 
 
+def distance_outside(geom, zone, limit) -> Column:
+    """Array of zero or one distance, for shapes that share no area and lie within ``limit``."""
+    return _call("distance_outside", geom, zone, F.lit(float(limit)))
+
+
+def clip_to_box(geom, xmin, ymin, xmax, ymax) -> Column:
+    """Part of geom inside a box as a MultiPolygon; null when it has no area there."""
+    return _call("clip_to_box", geom, xmin, ymin, xmax, ymax)
+
+
 def shared_border(geom, other) -> Column:
     """Array of zero or one struct (shared_length, overlap)."""
     return _call("shared_border", geom, other)

@@ -24,7 +24,7 @@ from canopy.plans import control as CT
 from canopy.plans import features as FB
 from canopy.plans import ingest as I
 from canopy.plans import publish as P
-from canopy.plans.store import Warehouse, has_data
+from canopy.plans.store import Warehouse, has_data, new_run_id
 from canopy.sources import tables as TB
 
 
@@ -339,10 +339,11 @@ def overlay(spark: SparkSession, root: str, layer: int = 1, drop_empty: bool = F
 
 
 def simplify_geometries(spark: SparkSession, root: str, tolerance: float = 0.001) -> DataFrame:
-    """Lighter zone shapes within a distance tolerance."""
+    """Lighter zone shapes within a distance tolerance. Vertices before are those of the repaired
+    shape: where rings cross themselves, repair adds the points where they do."""
     t = _t(spark, root)
-    z = t.zone.where(F.col("geom").isNotNull()).select(
-        "gid", G.simplify(F.col("geom"), tolerance).alias("s"), F.col("geom"))
+    valid = t.zone.where(F.col("geom").isNotNull()).select("gid", G.repair(F.col("geom")).alias("geom"))
+    z = valid.select("gid", G.simplify(F.col("geom"), tolerance).alias("s"), F.col("geom"))
     return z.where(F.col("s").isNotNull()).select(
         "gid", F.col("s").alias("geom"),
         G.describe(F.col("geom")).getField("vertices").alias("vertices_before"),
@@ -544,7 +545,7 @@ def export_periods(spark: SparkSession, root: str, warehouse: str | None = None)
     """Dashboard period configuration: per dataset, its periods by end date with ISO dates, written
     as JSON under one folder per dataset."""
     wh = _wh(spark, root, warehouse)
-    return P.write_set(P.periods(wh.inputs), wh.path("publish/periods"), ["id_data"])
+    return P.write_set(P.periods(wh.inputs, wh.period()), wh.path("publish/periods"), ["id_data"])
 
 
 def export_zones(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -566,7 +567,7 @@ def export_data_files(spark: SparkSession, root: str, warehouse: str | None = No
     """Dashboard data files: distinct pieces and area (square degrees) per dataset, period, layer,
     zone and class link, written as JSON partitioned by dataset."""
     wh = _wh(spark, root, warehouse)
-    return P.write_set(P.data_files(wh.inputs), wh.path("publish/data"), ["id_data"])
+    return P.write_set(P.data_files(wh.inputs, wh.features(), wh.period()), wh.path("publish/data"), ["id_data"])
 
 
 def migration_parity_check(spark: SparkSession, root: str, warehouse: str | None = None
@@ -579,33 +580,57 @@ def migration_parity_check(spark: SparkSession, root: str, warehouse: str | None
 # ----------------------------------------------------------------- fact table audits
 
 
-def duplicate_facts(spark: SparkSession, root: str) -> DataFrame:
+def duplicate_facts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Fact keys held by more than one row, with the copy count and whether the copies are
     identical."""
-    return FX.duplicate_facts(_t(spark, root).features)
+    return FX.duplicate_facts(_wh(spark, root, warehouse).features())
 
 
-def orphan_facts(spark: SparkSession, root: str) -> DataFrame:
+def orphan_facts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Fact rows whose period, zone link or class link is missing or belongs to another dataset."""
-    t = _t(spark, root)
-    return FX.orphan_facts(t.features, t.period, t.dataset_zone, t.dataset_class)
+    wh = _wh(spark, root, warehouse)
+    return FX.orphan_facts(wh.features(), wh.period(), wh.inputs.dataset_zone, wh.inputs.dataset_class)
 
 
-def facts_by_run(spark: SparkSession, root: str) -> DataFrame:
+def facts_by_run(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per earlier run (created_at): rows, repeats, periods, links and empty or null geometries
     written."""
-    return FX.facts_by_run(_t(spark, root).features)
+    return FX.facts_by_run(_wh(spark, root, warehouse).features())
 
 
-def period_totals(spark: SparkSession, root: str, layer: int = 1) -> DataFrame:
+def period_totals(spark: SparkSession, root: str, layer: int = 1, warehouse: str | None = None) -> DataFrame:
     """Dashboard summary line: distinct pieces and area per dataset and period for one layer."""
-    t = _t(spark, root)
-    return FX.period_totals(t.features, t.period, t.dataset_zone, t.zone_layer, layer)
+    wh = _wh(spark, root, warehouse)
+    return FX.period_totals(wh.features(), wh.period(), wh.inputs.dataset_zone, wh.inputs.zone_layer, layer)
 
 
-def approx_distinct_polygons_per_zone(spark: SparkSession, root: str) -> DataFrame:
+def approx_distinct_polygons_per_zone(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Rows and distinct pieces per period and zone link of the fact table."""
-    return FX.approx_distinct_pieces(_t(spark, root).features)
+    return FX.approx_distinct_pieces(_wh(spark, root, warehouse).features())
+
+
+def clean_fact_table(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
+                     warehouse: str | None = None) -> DataFrame:
+    """Keep each fact once, move facts with broken references to quarantine, and put the clean table
+    in the place of the old one."""
+    wh = _wh(spark, root, warehouse)
+    t = wh.inputs
+    checked = session.cut_lineage(FX.with_problem(wh.features(with_area=True), wh.period(), t.dataset_zone, t.dataset_class))
+    clean = FX.earliest_facts(checked.where("problem is null").drop("problem"))
+    quarantined = checked.where("problem is not null").select(*TB.SCHEMAS["features"].names, "problem")
+    return wh.replace_features(clean, new_run_id(run_ts or _now()), quarantined).drop("area")
+
+
+def zone_year_area_pieces_parity(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Cleared area per period and zone link in the fact table against the current source polygons, to
+    find missing, stale or repeated facts."""
+    wh = _wh(spark, root, warehouse)
+    t = wh.inputs
+    pairs = A.intersections(_current(t).select("biome", "year", "geom", *SP.BOX), A.layer_shapes(t.zone, t.zone_layer))
+    cleared = pairs.where("area > 0").groupBy("biome", "year", "gid").agg(F.sum("area").alias("area"))
+    known = spark.createDataFrame([(b,) for b in C.KNOWN_BIOMES], "biome string")
+    biomes = C.dataset_lookup(known, t.dataset, check=False).where("matches = 1").select("biome", "id_data")
+    return FX.compare_with_source(wh.features(), cleared, biomes, wh.period(), t.dataset_zone, t.zone_layer)
 
 
 # ----------------------------------------------------------------- area analytics
@@ -746,6 +771,23 @@ def approx_area_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return A.area_quantiles(A.clearing_rows(cur))
 
 
+def clearing_increment(spark: SparkSession, root: str) -> DataFrame:
+    """Per biome and year, the land cleared for the first time, cleared again, and cleared so far."""
+    return A.clearing_increment(_current(_t(spark, root)))
+
+
+def loss_around_zones(spark: SparkSession, root: str, layer: int = 3, distance: float = 0.1) -> DataFrame:
+    """Clearing close to each zone of a layer but outside it, per biome and year (distance in degrees)."""
+    t = _t(spark, root)
+    return A.loss_around_zones(_current(t), _layer_zone_rows(t, layer), distance)
+
+
+def cross_layer_area(spark: SparkSession, root: str, layer_a: int = 3, layer_b: int = 2) -> DataFrame:
+    """Cleared area per biome and year where zones of two layers meet."""
+    t = _t(spark, root)
+    return A.cross_layer_area(_current(t), t.zone, t.zone_layer, layer_a, layer_b)
+
+
 def streaming_zone_totals(spark: SparkSession, root: str, warehouse: str | None = None
                           ) -> DataFrame:
     """Per-zone yearly totals kept up to date from a stream of source files."""

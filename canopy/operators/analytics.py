@@ -191,24 +191,78 @@ def tiling_check(polys: DataFrame, shapes: DataFrame,
                         <= F.lit(1e-9) * F.col("area")))
 
 
-#: Salts of the first union level in dissolve (bounds the inputs of the final merge).
-UNION_SALTS = 64
+#: Cells in which the parts of a zone are united first, and how many of them, along a side, next.
+UNION_CELL, UNION_STEP = 0.25, 8
 
 
 def dissolve(polys: DataFrame, shapes: DataFrame,
              cell_size: float = SP.ZONE_CELL_SIZE) -> DataFrame:
-    """Union per zone and year of the polygons' parts inside the zone."""
+    """Union per zone and year of the polygons' parts inside the zone. Neighbours are united first:
+    parts of one cell, then the cells of a block, then the blocks of the zone."""
     over = SP.overlay_pairs(SP.zone_candidates(polys.select("uid", "year", "geom", *SP.BOX),
                                                shapes, cell_size)).where(F.col("area") > 0)
-    # Two levels: first per zone-year and uid hash salt, then per zone-year, so a crowded
-    # zone-year is merged from at most UNION_SALTS partial unions, not from every map task.
-    salted = (over.withColumn("_salt", F.pmod(F.xxhash64("uid"), F.lit(UNION_SALTS)))
-              .groupBy("gid", "year", "_salt")
-              .agg(G.union_agg(F.col("ogeom")).alias("part"), F.count(F.lit(1)).alias("n")))
-    merged = salted.groupBy("gid", "year").agg(
-        G.union_agg(F.col("part")).alias("geom"), F.sum("n").alias("polygons"))
-    return merged.select("gid", "year", "geom", G.area(F.col("geom")).alias("area"),
-                         "polygons")
+    parts = over.select("gid", "year", F.col("ogeom").alias("part"), F.lit(1).cast("long").alias("n"),
+                        F.floor(F.col("xmin") / UNION_CELL).alias("cx"), F.floor(F.col("ymin") / UNION_CELL).alias("cy"))
+    for cell in (["cx", "cy"], [F.floor(F.col(c) / UNION_STEP).alias(c) for c in ("cx", "cy")], []):
+        parts = parts.groupBy("gid", "year", *cell).agg(G.union_agg(F.col("part")).alias("part"), F.sum("n").alias("n"))
+    return parts.select("gid", "year", F.col("part").alias("geom"), G.area(F.col("part")).alias("area"),
+                        F.col("n").alias("polygons"))
+
+
+def cross_layer_area(polys: DataFrame, zone: DataFrame, zone_layer: DataFrame, layer_a: int, layer_b: int,
+                     cell_size: float = SP.ZONE_CELL_SIZE) -> DataFrame:
+    """Cleared area and polygons per biome, year and pair of zones of two layers that share area.
+
+    What two zones share is cut once; polygons then meet these shapes as they meet zones."""
+    a = layer_shapes(zone, zone_layer, layer_a).select(
+        F.col("gid").alias("gid_a"), F.col("zgeom").alias("geom"), *[F.col(z).alias(b) for z, b in zip(SP.ZBOX, SP.BOX)])
+    shared = (SP.overlay_pairs(SP.zone_candidates(a, layer_shapes(zone, zone_layer, layer_b), cell_size)).where("area > 0")
+              .select(F.struct("gid_a", F.col("gid").alias("gid_b")).alias("gid"), F.col("ogeom").alias("zgeom")))
+    shared = session.cut_lineage(SP.with_box(shared, "zgeom", SP.ZBOX))
+    pairs = intersections(polys.select("biome", "year", "geom", *SP.BOX), shared, cell_size).where("area > 0")
+    return pairs.groupBy("biome", "year", "gid.gid_a", "gid.gid_b").agg(
+        F.sum("area").alias("area"), F.count(F.lit(1)).alias("polygons"))
+
+
+def loss_around_zones(polys: DataFrame, shapes: DataFrame, distance: float,
+                      cell_size: float = SP.ZONE_CELL_SIZE) -> DataFrame:
+    """Polygons that lie within ``distance`` of a zone but share no area with it, per biome, zone and
+    year, and their whole area. A polygon in a hole of the zone lies outside it."""
+    d = F.lit(float(distance))
+    grown = shapes.withColumns({"zxmin": F.col("zxmin") - d, "zymin": F.col("zymin") - d,
+                                "zxmax": F.col("zxmax") + d, "zymax": F.col("zymax") + d})
+    cands = SP.zone_candidates(polys.select("biome", "year", "geom", "geom_area", *SP.BOX), grown, cell_size)
+    near = cands.where(F.size(G.distance_outside(F.col("geom"), F.col("zgeom"), distance)) > 0)
+    return near.groupBy("biome", "gid", "year").agg(
+        F.count(F.lit(1)).alias("polygons"), F.sum("geom_area").alias("area"))
+
+
+#: Polygons of one biome in a cell beyond which it is refined before land is united, and how far.
+LAND_TARGET, LAND_LEVELS = 256, 5
+
+
+def clearing_increment(polys: DataFrame, cell_size: float = SP.POLYGON_CELL_SIZE) -> DataFrame:
+    """Land cleared per biome and year for the first time (``new_area``) or again (``repeat_area``), and
+    all land cleared up to that year. Overlapping polygons cover land once.
+
+    Polygons are cut along grid cells, finer where many meet. Each cell unites its land by year and
+    compares it with the land of the years before; the areas of the cells add up."""
+    polys = session.cut_lineage(polys.select("biome", "year", "geom", *SP.BOX))
+    crowded = SP.crowded_cells(polys, SP.BOX, cell_size, ["biome"], LAND_TARGET, LAND_LEVELS)
+    cells = SP.fine_cells(polys, SP.BOX, cell_size, crowded, ["biome"])
+    fine = F.lit(float(cell_size)) / F.pow(F.lit(2.0), F.col("_lvl"))
+    corners = [F.col("_cx") * fine, F.col("_cy") * fine, (F.col("_cx") + 1) * fine, (F.col("_cy") + 1) * fine]
+    cell = ["biome", "_lvl", "_cx", "_cy"]
+    land = (cells.select(*cell, "year", G.clip_to_box(F.col("geom"), *corners).alias("part"))
+            .groupBy(*cell, "year").agg(G.union_agg(F.col("part")).alias("land")))
+    earlier = Window.partitionBy(*cell).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    again = G.area(G.intersection_polygons(F.col("land"), F.col("earlier")))
+    per_year = (land.withColumn("earlier", G.union_agg(F.col("land")).over(earlier))
+                .select("biome", "year", G.area(F.col("land")).alias("area"), F.coalesce(again, F.lit(0.0)).alias("again"))
+                .groupBy("biome", "year").agg(F.sum(F.greatest(F.col("area") - F.col("again"), F.lit(0.0))).alias("new_area"),
+                                              F.sum("again").alias("repeat_area")))
+    so_far = Window.partitionBy("biome").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    return per_year.withColumn("total_area", F.sum("new_area").over(so_far))
 
 
 def nearest_zone(polys: DataFrame, shapes: DataFrame, start_radius: float = 0.5,

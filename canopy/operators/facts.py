@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from canopy.functions import geometry as G
+from canopy.operators.spatial import broadcast_if_small
 
 #: Conflict key of the fact table.
 FACT_KEY = ("id_period", "id_data_loi_loinames", "id_data_class", "gid_polygon")
@@ -68,24 +69,65 @@ def facts_by_run(features: DataFrame) -> DataFrame:
         F.sum("empty_geoms").alias("empty_geoms"), F.sum("null_geoms").alias("null_geoms"))
 
 
-def orphan_facts(features: DataFrame, period: DataFrame, dataset_zone: DataFrame,
+def with_problem(features: DataFrame, period: DataFrame, dataset_zone: DataFrame,
                  dataset_class: DataFrame) -> DataFrame:
+    """Fact rows with ``problem``: what is wrong with their references, null where nothing is."""
     p = period.select(F.col("id").alias("id_period"), F.col("id_data").alias("_dp"))
     z = dataset_zone.select(F.col("id").alias("id_data_loi_loinames"),
                             F.col("id_data").alias("_dz"))
     c = dataset_class.select(F.col("id").alias("id_data_class"), F.col("id_data").alias("_dc"))
-    f = features.select("id_period", "id_data_loi_loinames", "id_data_class", "gid_polygon")
-    j = (f.join(F.broadcast(p), "id_period", "left")
-         .join(F.broadcast(z), "id_data_loi_loinames", "left")
-         .join(F.broadcast(c), "id_data_class", "left"))
+    j = (features.join(broadcast_if_small(p), "id_period", "left")
+         .join(broadcast_if_small(z), "id_data_loi_loinames", "left")
+         .join(broadcast_if_small(c), "id_data_class", "left"))
     problem = (F.when(F.col("_dp").isNull(), "no_period")
                .when(F.col("_dz").isNull(), "no_zone_link")
                .when(F.col("_dc").isNull(), "no_class_link")
                .when((F.col("_dp") != F.col("_dz")) | (F.col("_dp") != F.col("_dc")),
                      "dataset_mismatch"))
-    return (j.withColumn("problem", problem).where(F.col("problem").isNotNull())
-            .select("id_period", "id_data_loi_loinames", "id_data_class", "gid_polygon",
-                    "problem"))
+    return j.select(*features.columns, problem.alias("problem"))
+
+
+def orphan_facts(features: DataFrame, period: DataFrame, dataset_zone: DataFrame,
+                 dataset_class: DataFrame) -> DataFrame:
+    """Fact rows with broken references, by their key."""
+    return with_problem(features.select(*FACT_KEY), period, dataset_zone, dataset_class).where("problem is not null")
+
+
+def earliest_facts(features: DataFrame, key=FACT_KEY) -> DataFrame:
+    """One row per key: the one written first, as an insert that skips conflicts leaves it. Of rows
+    written at one time the one with the smallest geometry stays, bytes compared as unsigned, null
+    last."""
+    rest = [c for c in features.columns if c not in key and c not in ("created_at", "geom")]
+    first = F.min(F.struct("created_at", F.col("geom").isNull().alias("no_geom"), "geom", *rest)).alias("first")
+    return features.groupBy(*key).agg(first).select(
+        *[F.col(c) if c in key else F.col(f"first.{c}").alias(c) for c in features.columns])
+
+
+def compare_with_source(features: DataFrame, cleared: DataFrame, biomes: DataFrame, period: DataFrame,
+                        dataset_zone: DataFrame, zone_layer: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Area of each period and zone link in the fact table next to that of the source polygons.
+
+    ``cleared`` has biome, year, gid and area; ``biomes`` tells which dataset a biome belongs to. Equal
+    fact rows count once; facts whose period or link is missing, or of another dataset, don't count.
+    The two agree when they differ by ``tolerance`` of the larger one at most."""
+    link = dataset_zone.select(F.col("id").alias("id_data_loi_loinames"), "id_data", "id_loi_loinames")
+    ends = period.select(F.col("id").alias("id_period"), "id_data", "end_date")
+    pair = ["id_period", "id_data_loi_loinames"]
+    rows = features.select(*FACT_COLUMNS[:5], F.md5("geom").alias("_h"),
+                           F.coalesce(G.area(G.repair(F.col("geom"))), F.lit(0.0)).alias("area"))
+    facts = (rows.dropDuplicates([*FACT_COLUMNS[:5], "_h"]).groupBy(*pair).agg(F.sum("area").alias("fact_area"))
+             .join(broadcast_if_small(ends.select("id_period", "id_data")), "id_period")
+             .join(broadcast_if_small(link.select("id_data_loi_loinames", "id_data")), ["id_data_loi_loinames", "id_data"]))
+    zones = zone_layer.select(F.col("id").alias("id_loi_loinames"), F.col("gid_loinames").alias("gid"))
+    mapped = ends.where((F.month("end_date") == 7) & (F.dayofmonth("end_date") == 31)).select(
+        "id_period", "id_data", F.year("end_date").alias("year"))
+    source = (cleared.join(F.broadcast(biomes), "biome").join(broadcast_if_small(mapped), ["id_data", "year"])
+              .join(broadcast_if_small(link.join(zones, "id_loi_loinames")), ["id_data", "gid"])
+              .groupBy(*pair).agg(F.sum("area").alias("source_area")))
+    both = facts.select(*pair, "fact_area").join(source, pair, "full").select(
+        *pair, F.coalesce("fact_area", F.lit(0.0)).alias("fact_area"), F.coalesce("source_area", F.lit(0.0)).alias("source_area"))
+    apart = F.abs(F.col("fact_area") - F.col("source_area"))
+    return both.withColumn("agrees", apart <= tolerance * F.greatest("fact_area", "source_area"))
 
 
 def distinct_facts_with_area(features: DataFrame) -> DataFrame:

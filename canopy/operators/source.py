@@ -52,10 +52,10 @@ def extract_jobs(source: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def contract_verdict(srid: Column, geom: Column) -> Column:
-    """'ok' for a null or MultiPolygon geometry in the accepted SRID, else the reason."""
+    """'ok' for a null geometry, whatever its SRID, or a MultiPolygon in the accepted one, else the reason."""
     kind = G.describe(geom).getField("kind")
-    return (F.when(srid.isNull() | (srid != SRID), "bad_srid")
-            .when(geom.isNull(), "ok")
+    return (F.when(geom.isNull(), "ok")
+            .when(srid.isNull() | (srid != SRID), "bad_srid")
             .when(kind == "MultiPolygon", "ok")
             .when(kind.isin("Polygon", "Other"), "bad_type")
             .otherwise("unparseable"))

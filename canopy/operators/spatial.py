@@ -68,6 +68,13 @@ def with_box(df: DataFrame, geom: str = "geom", names=BOX) -> DataFrame:
     return out.drop("_box")
 
 
+#: Cells that a box may span along a side. A wider one goes to cells ``SPAN`` times as wide, so that a
+#: shape stored in metres by mistake makes a bounded number of rows.
+SPAN = 16
+#: Widest cells are ``SPAN`` to this power times the cell size.
+TOP_LEVEL = 8
+
+
 def _cells(df: DataFrame, names, cell_size: float) -> DataFrame:
     s = F.lit(float(cell_size))
     x0, y0, x1, y1 = (F.col(n) for n in names)
@@ -76,26 +83,61 @@ def _cells(df: DataFrame, names, cell_size: float) -> DataFrame:
             .withColumn("_cy", F.explode(F.sequence(F.floor(y0 / s), F.floor(y1 / s)))))
 
 
+def _level(names, cell_size: float) -> F.Column:
+    """Level of the cells a box goes to: 0 unless it is very wide."""
+    x0, y0, x1, y1 = (F.col(n) for n in names)
+    widths = F.greatest(x1 - x0, y1 - y0) / (float(cell_size) * SPAN)
+    return F.when(widths > 1, F.least(F.ceil(F.log(widths) / F.log(F.lit(float(SPAN)))), F.lit(TOP_LEVEL))).otherwise(0).cast("int")
+
+
+def _met(own: F.Column, level: F.Column, mixed: F.Column, lifted: int, partner: int) -> F.Column:
+    """Join keys that let a box meet others at a level: boxes that belong there meet all, while two
+    that are there only for the sake of others do not meet."""
+    at_home = F.when(mixed, F.array(F.lit(0), F.lit(partner))).otherwise(F.array(F.lit(0)))
+    return F.explode(F.when(own == level, at_home).otherwise(F.array(F.lit(lifted))))
+
+
+def _level_cells(df: DataFrame, names, cell_size: float, levels: F.Column, lifted: int, partner: int) -> DataFrame:
+    """A row for each cell under a box, at its own level and those of ``levels`` above it."""
+    own = _level(names, cell_size)
+    x0, y0, x1, y1 = (F.col(n) for n in names)
+    rows = (df.where(x0.isNotNull()).withColumn("_own", own)
+            .withColumn("_lvl", F.explode(F.concat(F.array("_own"), F.filter(levels, lambda v: v > F.col("_own"))))))
+    s = F.lit(float(cell_size)) * F.pow(F.lit(float(SPAN)), F.col("_lvl"))
+    return (rows.withColumn("_met", _met(F.col("_own"), F.col("_lvl"), F.col("_lvl") > 0, lifted, partner))
+            .withColumn("_cx", F.explode(F.sequence(F.floor(x0 / s), F.floor(x1 / s))))
+            .withColumn("_cy", F.explode(F.sequence(F.floor(y0 / s), F.floor(y1 / s)))).drop("_own"))
+
+
 def box_pairs(left: DataFrame, right: DataFrame, cell_size: float, on=(),
               broadcast_right: bool | None = None) -> DataFrame:
     """Pairs whose closed boxes intersect (touching included), each exactly once.
 
     ``left`` carries ``xmin..ymax``; ``right`` carries ``zxmin..zymax``. ``on`` names extra
     equality keys present on both sides. ``broadcast_right``: True/False forces the choice,
-    None measures the right side."""
-    s = F.lit(float(cell_size))
-    lc = _cells(left, BOX, cell_size)
-    rc = _cells(right, ZBOX, cell_size)
+    None measures the right side. Boxes wider than ``SPAN`` cells go to a grid of wider cells; a
+    pair of different widths meets on the wider one's grid."""
+    wide = right.agg(F.array_sort(F.collect_set(_level(ZBOX, cell_size)))).first()[0]
+    lc = _level_cells(left, BOX, cell_size, F.array(*map(F.lit, wide)).cast("array<int>"), 1, 2)
+    rc = _level_cells(right, ZBOX, cell_size, F.sequence(F.lit(0), F.lit(TOP_LEVEL)), 2, 1)
     if broadcast_right is None:
         rc = broadcast_if_small(rc)
     elif broadcast_right:
         rc = F.broadcast(rc)
-    joined = lc.join(rc, [*on, "_cx", "_cy"])
-    overlap = ((F.col("xmin") <= F.col("zxmax")) & (F.col("zxmin") <= F.col("xmax"))
-               & (F.col("ymin") <= F.col("zymax")) & (F.col("zymin") <= F.col("ymax")))
-    home = ((F.floor(F.greatest(F.col("xmin"), F.col("zxmin")) / s) == F.col("_cx"))
-            & (F.floor(F.greatest(F.col("ymin"), F.col("zymin")) / s) == F.col("_cy")))
-    return joined.where(overlap & home).drop("_cx", "_cy")
+    joined = lc.join(rc, [*on, "_lvl", "_met", "_cx", "_cy"])
+    s = F.lit(float(cell_size)) * F.pow(F.lit(float(SPAN)), F.col("_lvl"))
+    return joined.where(_share_point() & _home(s)).drop("_lvl", "_met", "_cx", "_cy")
+
+
+def _share_point() -> F.Column:
+    return ((F.col("xmin") <= F.col("zxmax")) & (F.col("zxmin") <= F.col("xmax"))
+            & (F.col("ymin") <= F.col("zymax")) & (F.col("zymin") <= F.col("ymax")))
+
+
+def _home(size: F.Column) -> F.Column:
+    """Whether the cell holds the lower-left corner of what two boxes share."""
+    return ((F.floor(F.greatest(F.col("xmin"), F.col("zxmin")) / size) == F.col("_cx"))
+            & (F.floor(F.greatest(F.col("ymin"), F.col("zymin")) / size) == F.col("_cy")))
 
 
 def repaired_zones(zone: DataFrame) -> DataFrame:
@@ -141,26 +183,55 @@ def overlay_pairs(cands: DataFrame) -> DataFrame:
 CELL_TARGET = 64
 #: Deepest refinement of a coarse cell (each level halves the cell edge).
 MAX_LEVEL = 10
+#: Refined cells that a box may span along a side; a wider one stays on coarser cells.
+FINE_SPAN = 4
 
 
-def _adaptive_cells(df: DataFrame, names, cell_size: float, levels: DataFrame) -> DataFrame:
-    """Explode boxes to fine cells: for every coarse cell a box overlaps, the fine cells of that
-    coarse cell's level that the box overlaps. ``levels``: (_gx, _gy, _lvl)."""
+def crowded_cells(df: DataFrame, names, cell_size: float, on=(), target: int = CELL_TARGET,
+                  deepest: int = MAX_LEVEL) -> DataFrame:
+    """Coarse cells (_gx, _gy, for each value of ``on``) with more than ``target`` boxes and the level,
+    ``_lvl``, to refine them to: a cell with n boxes is cut into 4^k with 4^k >= n / target. ``_used``
+    lists the levels that its boxes go to."""
+    x0, y0, x1, y1 = (F.col(n) for n in names)
+    fits = F.floor(F.log2(F.lit(cell_size * FINE_SPAN) / F.greatest(x1 - x0, y1 - y0)))
+    fits = F.greatest(F.lit(0), F.least(F.coalesce(fits, F.lit(deepest)), F.lit(deepest))).cast("int")
+    counts = (_cells(df.select(*on, *names, fits.alias("_fits")), names, cell_size)
+              .groupBy(*on, F.col("_cx").alias("_gx"), F.col("_cy").alias("_gy"))
+              .agg(F.count(F.lit(1)).alias("_n"), F.collect_set("_fits").alias("_all")))
+    level = F.least(F.lit(deepest), F.greatest(F.lit(0), F.ceil(
+        F.log(F.col("_n") / F.lit(float(target))) / F.log(F.lit(4.0))))).cast("int")
+    found = (counts.where(F.col("_n") > target).withColumn("_lvl", level)
+             .select(*on, "_gx", "_gy", "_lvl",
+                     F.array_distinct(F.transform("_all", lambda f: F.least(f, F.col("_lvl")))).alias("_used")))
+    return broadcast_if_small(session.cut_lineage(found))
+
+
+def fine_cells(df: DataFrame, names, cell_size: float, crowded: DataFrame, on=(), meet: tuple[int, int] | None = None
+               ) -> DataFrame:
+    """A row for each refined cell under a box: level ``_lvl`` and place ``_cx``, ``_cy``.
+
+    With ``meet`` (the keys of this side and of its partner) a wide box stays on coarser cells, and
+    the others go there as well where there is one."""
     s = F.lit(float(cell_size))
     x0, y0, x1, y1 = (F.col(n) for n in names)
     coarse = (df.where(x0.isNotNull())
               .withColumn("_gx", F.explode(F.sequence(F.floor(x0 / s), F.floor(x1 / s))))
               .withColumn("_gy", F.explode(F.sequence(F.floor(y0 / s), F.floor(y1 / s)))))
-    with_level = coarse.join(levels, ["_gx", "_gy"], "left").withColumn(
-        "_lvl", F.coalesce(F.col("_lvl"), F.lit(0)))
+    rows = (coarse.join(crowded, [*on, "_gx", "_gy"], "left").withColumn("_lvl", F.coalesce(F.col("_lvl"), F.lit(0)))
+            .withColumn("_used", F.coalesce("_used", F.array(F.lit(0)))))
+    if meet:
+        fits = F.floor(F.log2(s * FINE_SPAN / F.greatest(x1 - x0, y1 - y0))).cast("int")
+        own = F.greatest(F.lit(0), F.least(F.coalesce(fits, F.col("_lvl")), F.col("_lvl")))
+        rows = (rows.withColumn("_own", own).withColumn("_lvl", F.explode(F.filter("_used", lambda u: u <= F.col("_own"))))
+                .withColumn("_met", _met(F.col("_own"), F.col("_lvl"), F.col("_lvl") < F.array_max("_used"), *meet)).drop("_own"))
     fine = s / F.pow(F.lit(2.0), F.col("_lvl"))
     span = F.pow(F.lit(2), F.col("_lvl")).cast("long")
     lo_x = F.greatest(F.floor(x0 / fine), F.col("_gx") * span)
     hi_x = F.least(F.floor(x1 / fine), (F.col("_gx") + 1) * span - 1)
     lo_y = F.greatest(F.floor(y0 / fine), F.col("_gy") * span)
     hi_y = F.least(F.floor(y1 / fine), (F.col("_gy") + 1) * span - 1)
-    return (with_level.withColumn("_cx", F.explode(F.sequence(lo_x, hi_x)))
-            .withColumn("_cy", F.explode(F.sequence(lo_y, hi_y))))
+    return (rows.withColumn("_cx", F.explode(F.sequence(lo_x, hi_x)))
+            .withColumn("_cy", F.explode(F.sequence(lo_y, hi_y))).drop("_gx", "_gy", "_used"))
 
 
 def self_pairs(polys: DataFrame, cell_size: float = POLYGON_CELL_SIZE, on=(),
@@ -168,33 +239,21 @@ def self_pairs(polys: DataFrame, cell_size: float = POLYGON_CELL_SIZE, on=(),
     """Pairs of different rows (uid < b_uid) of one polygon table with intersecting boxes.
 
     Both sides are large, so nothing is broadcast. To keep a dense spot from producing all
-    pairs of a crowded cell in one task, coarse cells are refined where they are crowded:
-    a cell holding n polygons is cut into 4^k sub-cells with 4^k >= n / target (at most
-    ``MAX_LEVEL`` levels). A pair is kept in the fine cell holding the lower-left corner of its
-    box intersection, which both boxes cover, so it is emitted exactly once.
+    pairs of a crowded cell in one task, coarse cells are refined where they are crowded
+    (``crowded_cells``). A pair is kept in the cell holding the lower-left corner of its box
+    intersection, which both boxes cover, so it is emitted exactly once.
 
     Right-side columns are renamed with a ``b_`` prefix; the pair keeps ``uid``/``b_uid``."""
     s = float(cell_size)
-    counts = (_cells(polys.select(*BOX), BOX, s)
-              .groupBy(F.col("_cx").alias("_gx"), F.col("_cy").alias("_gy"))
-              .agg(F.count(F.lit(1)).alias("_n")))
-    level = F.least(F.lit(MAX_LEVEL), F.greatest(F.lit(0), F.ceil(
-        F.log(F.col("_n") / F.lit(float(target))) / F.log(F.lit(4.0))))).cast("int")
-    levels = counts.where(F.col("_n") > target).select("_gx", "_gy", level.alias("_lvl"))
-    levels = broadcast_if_small(session.cut_lineage(levels))
+    crowded = crowded_cells(polys, BOX, s, target=target)
     keep = [c for c in polys.columns if c not in BOX]
     right = polys.select(*on, *[F.col(c).alias(f"b_{c}") for c in keep if c not in on],
                          *[F.col(a).alias(b) for a, b in zip(BOX, ZBOX)])
-    lc = _adaptive_cells(polys, BOX, s, levels)
-    rc = _adaptive_cells(right, ZBOX, s, levels).drop("_gx", "_gy")
-    joined = lc.join(rc, [*on, "_lvl", "_cx", "_cy"])
+    joined = fine_cells(polys, BOX, s, crowded, meet=(1, 2)).join(
+        fine_cells(right, ZBOX, s, crowded, meet=(2, 1)), [*on, "_lvl", "_met", "_cx", "_cy"])
     fine = F.lit(s) / F.pow(F.lit(2.0), F.col("_lvl"))
-    overlap = ((F.col("xmin") <= F.col("zxmax")) & (F.col("zxmin") <= F.col("xmax"))
-               & (F.col("ymin") <= F.col("zymax")) & (F.col("zymin") <= F.col("ymax")))
-    home = ((F.floor(F.greatest(F.col("xmin"), F.col("zxmin")) / fine) == F.col("_cx"))
-            & (F.floor(F.greatest(F.col("ymin"), F.col("zymin")) / fine) == F.col("_cy")))
-    return (joined.where(overlap & home & (F.col("uid") < F.col("b_uid")))
-            .drop("_gx", "_gy", "_lvl", "_cx", "_cy"))
+    return (joined.where(_share_point() & _home(fine) & (F.col("uid") < F.col("b_uid")))
+            .drop("_lvl", "_met", "_cx", "_cy"))
 
 
 def with_shapes(pairs: DataFrame, polys: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ folder and are never modified. Everything a job writes goes under the warehouse
 - ``period_added``: periods added by ingest (appended)
 - ``staged``, ``pieces``, ``quarantine``: partitioned by biome and year, replaced per partition
 - ``features``: fact rows appended by runs, partitioned by run and period
-- ``features_versions``: whole fact tables after a period was replaced; ``features_current``
-  names the one that readers follow
+- ``features_versions``: whole fact tables; ``features_replaced``: the facts of periods that were
+  replaced since; ``features_quarantined``: facts that a version left out for broken references.
+  ``features_current`` names those that readers follow, in one row, so they never see a mix
 - ``current``, ``history``: the source's latest polygons and all their versions, published as
   whole new versions in the same way; ``revisions`` lists the deliveries of each polygon
 - ``control``: stage records (appended)
@@ -26,14 +27,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from canopy import session
+from canopy.functions import geometry as G
 from canopy.sources import tables as TB
 
 FEATURES_OUT_SCHEMA = T.StructType(TB.SCHEMAS["features"].fields + [
     T.StructField("area", T.DoubleType(), True)])
 _RUN_SCHEMA = T.StructType(FEATURES_OUT_SCHEMA.fields + [T.StructField("run_id", T.StringType())])
-#: Versions of the fact table: where each lies, and the appended runs that it already holds.
+_REPLACED = T.StructType([T.StructField("path", T.StringType()), T.StructField("periods", T.ArrayType(T.LongType())),
+                          T.StructField("runs", T.ArrayType(T.StringType()))])
+#: Versions of a table: where each lies (null: the input), the appended runs that it already holds,
+#: and periods that were replaced since, with the runs that no longer count for them.
 _POINTER_SCHEMA = T.StructType([T.StructField("number", T.LongType()), T.StructField("path", T.StringType()),
-                                T.StructField("runs", T.ArrayType(T.StringType()))])
+                                T.StructField("runs", T.ArrayType(T.StringType())),
+                                T.StructField("replaced", T.ArrayType(_REPLACED))])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -89,27 +95,41 @@ class Warehouse:
         added = self._read_or_empty("period_added", TB.SCHEMAS["period"])
         return self.inputs.period.unionByName(added)
 
-    def features(self) -> DataFrame:
-        """The current version of the fact table, or the input where none was replaced yet, plus
-        the facts that runs have appended since."""
-        current = self._current("features")
-        names = TB.SCHEMAS["features"].names
-        if current is None:
-            written = self._read_or_empty("features", FEATURES_OUT_SCHEMA)
-            return self.inputs.features.unionByName(written.select(*names))
-        written = self._read_or_empty("features", _RUN_SCHEMA).where(~F.col("run_id").isin(current.runs))
-        version = self.spark.read.schema(FEATURES_OUT_SCHEMA).parquet(current.path)
-        return version.select(*names).unionByName(written.select(*names))
+    def features(self, with_area: bool = False) -> DataFrame:
+        """The fact table as it stands: its current version (the input until there is one), the facts
+        that runs have appended since, and those of replaced periods. ``with_area`` adds each fact's
+        planar area."""
+        now = self._current("features") or Row(number=0, path=None, runs=[], replaced=[])
+        names = [*TB.SCHEMAS["features"].names, *(["area"] if with_area else [])]
+        replaced = now.replaced or []
+
+        def without(rows: DataFrame, later: list[Row]) -> DataFrame:
+            gone = sorted({p for r in later for p in r.periods})
+            return rows.where(F.coalesce(~F.col("id_period").isin(gone), F.lit(True))) if gone else rows
+
+        if now.path:
+            base = self.spark.read.schema(FEATURES_OUT_SCHEMA).parquet(now.path)
+        else:
+            base = self.inputs.features.withColumn("area", G.area(F.col("geom"))) if with_area else self.inputs.features
+        table = without(base.select(*names), replaced)
+        written = self._read_or_empty("features", _RUN_SCHEMA).where(~F.col("run_id").isin(now.runs))
+        for r in replaced:
+            written = written.where(~(F.col("id_period").isin(r.periods) & F.col("run_id").isin(r.runs)))
+        table = table.unionByName(written.select(*names))
+        for i, r in enumerate(replaced):
+            rows = self.spark.read.schema(FEATURES_OUT_SCHEMA).parquet(r.path)
+            table = table.unionByName(without(rows.select(*names), replaced[i + 1:]))
+        return table
 
     def _current(self, name: str) -> Row | None:
         return self._read_or_empty(f"{name}_current", _POINTER_SCHEMA).orderBy(F.desc("number")).first()
 
-    def _point(self, name: str, path: str, runs: list[str]) -> None:
+    def _point(self, name: str, path: str | None, runs: list[str], replaced: list[Row] = []) -> None:
         """Send readers of a versioned table to ``path``. The pointer is one row in one file, so
         they see the old version or the new one."""
         current = self._current(name)
         number = current.number + 1 if current else 0
-        self.append(self.spark.createDataFrame([(number, path, runs)], _POINTER_SCHEMA).coalesce(1),
+        self.append(self.spark.createDataFrame([(number, path, runs, replaced)], _POINTER_SCHEMA).coalesce(1),
                     f"{name}_current")
 
     def version(self, name: str) -> DataFrame | None:
@@ -117,21 +137,60 @@ class Warehouse:
         current = self._current(name)
         return self.spark.read.parquet(current.path) if current else None
 
-    def publish(self, table: DataFrame, name: str) -> DataFrame:
-        """Write ``table`` as the new version of ``name``. A failed write leaves the old one."""
+    def write_version(self, table: DataFrame, name: str) -> str:
+        """Write ``table`` as a version of ``name`` that readers don't follow yet; return its path."""
         path = f"{self.path(name)}_versions/v={uuid.uuid4().hex}"
         table.write.parquet(path)
+        return path
+
+    def follow(self, name: str, path: str) -> DataFrame:
+        """Send readers of ``name`` to a version written before."""
         self._point(name, path, [])
         return self.spark.read.parquet(path)
 
-    def replace_features(self, table: DataFrame, name: str) -> DataFrame:
-        """Write ``table`` as a new version of the whole fact table, then point readers to it."""
-        runs = [r.run_id for r in self._read_or_empty("features", _RUN_SCHEMA).select("run_id").distinct().collect()]
+    def publish(self, table: DataFrame, name: str) -> DataFrame:
+        """Write ``table`` as the new version of ``name``. A failed write leaves the old one."""
+        return self.follow(name, self.write_version(table, name))
+
+    def _runs(self) -> list[str]:
+        return [r.run_id for r in self._read_or_empty("features", _RUN_SCHEMA).select("run_id").distinct().collect()]
+
+    def replace_features(self, table: DataFrame, name: str, quarantined: DataFrame | None = None) -> DataFrame:
+        """Write ``table`` as a new version of the whole fact table, then point readers to it.
+        ``quarantined`` are facts that it leaves out; they count once readers follow the version."""
+        runs = self._runs()
         path = f"{self.path('features_versions')}/v={name}"
+        if quarantined is not None:
+            quarantined.write.parquet(f"{self.path('features_quarantined')}/version={name}")
         table.write.parquet(path)
         self._point("features", path, runs)
         return self.spark.read.schema(FEATURES_OUT_SCHEMA).parquet(path)
 
+    def replace_periods(self, facts: DataFrame, periods: list[int], name: str) -> None:
+        """Put ``facts`` in place of all facts of ``periods``; those of other periods aren't touched."""
+        runs, now = self._runs(), self._current("features")
+        path = f"{self.path('features_replaced')}/v={name}"
+        facts.select(*FEATURES_OUT_SCHEMA.names).write.parquet(path)
+        done = list(now.replaced or []) if now else []
+        self._point("features", now.path if now else None, now.runs if now else [],
+                    [*done, Row(path=path, periods=periods, runs=runs)])
+
+    def start_features(self) -> None:
+        """Begin a fact table without the facts of the input. Does nothing once there is a version."""
+        if self._current("features") is None:
+            path = f"{self.path('features_versions')}/v=start-{uuid.uuid4().hex[:8]}"
+            self.spark.createDataFrame([], FEATURES_OUT_SCHEMA).write.parquet(path)
+            self._point("features", path, [])
+
+    def quarantined_features(self) -> DataFrame:
+        """Facts that were left out for broken references, with the problem."""
+        schema = T.StructType([*TB.SCHEMAS["features"].fields, T.StructField("problem", T.StringType()),
+                               T.StructField("version", T.StringType())])
+        named = self._read_or_empty("features_current", _POINTER_SCHEMA).select(
+            F.substring_index("path", "/v=", -1).alias("version"))
+        return (self._read_or_empty("features_quarantined", schema)
+                .join(F.broadcast(named), "version", "left_semi").drop("version"))
+
     def control(self) -> DataFrame:
         added = self._read_or_empty("control", TB.SCHEMAS["control"])
         return self.inputs.control.unionByName(added)
@@ -150,14 +209,14 @@ class Warehouse:
 
     def replace_partitions(self, df: DataFrame, name: str, keys: list[tuple[str, int]],
                            counts: dict[tuple[str, int], int]) -> None:
-        """Overwrite the (biome, year) partitions in ``keys`` with the rows of ``df``; a key
-        without rows ends up as an empty partition. Other partitions stay untouched."""
+        """Overwrite the (biome, year) partitions in ``keys`` with the rows of ``df``; what a key
+        without rows held before is emptied. Other partitions stay untouched."""
         path = self.path(name)
         if any(counts.get(k, 0) > 0 for k in keys):
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("biome", "year").parquet(path))
         body = T.StructType([f for f in df.schema.fields if f.name not in ("biome", "year")])
         for biome, year in keys:
-            if counts.get((biome, year), 0) == 0:
-                target = f"{path}/biome={biome}/year={year}"
+            target = f"{path}/biome={biome}/year={year}"
+            if counts.get((biome, year), 0) == 0 and path_exists(self.spark, target):
                 self.spark.createDataFrame([], body).write.mode("overwrite").parquet(target)

@@ -68,8 +68,9 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(root: str, name: str) -> str:
-    """Location of a table under a root folder (``<root>/<name>.parquet``)."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+    """Location of a table under a root folder (``<root>/<name>.parquet``); a name with a slash is a
+    location itself."""
+    return name if "/" in name else f"{root.rstrip('/')}/{name}.parquet"
 
 
 def check_schema(stored: T.StructType, declared: T.StructType, what: str) -> None:
