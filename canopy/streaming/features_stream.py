@@ -19,7 +19,7 @@ from canopy.sources import tables as TB
 from canopy.streaming.upsert import LatestVersionStream
 
 RESULT_SCHEMA = ("biome string, year int, uid bigint, id_data_loi_loinames bigint, "
-                 "id_period bigint, area double, bucket int")
+                 "id_period bigint, area double")
 
 
 def scope(wh: Warehouse):
@@ -41,15 +41,14 @@ def overlay_rows(current: DataFrame, plan: DataFrame, members: DataFrame,
         current.withColumn("year", S.mapping_year(F.col("class_name")))
         .where(F.col("year").isNotNull())
         .join(F.broadcast(years), ["biome", "year"], "left_semi"))
-    items = polys.select("uid", "biome", "year", "bucket", "geom", *SP.BOX).join(
+    items = polys.select("uid", "biome", "year", "geom", *SP.BOX).join(
         F.broadcast(plan), ["biome", "year"])
     zones = (members.select("biome", "id_loi", "gid").distinct()
              .join(SP.broadcast_if_small(SP.repaired_zones(zone)), "gid"))
     pairs = SP.relate_pairs(SP.zone_candidates(items, zones, on=("biome", "id_loi")))
     links = members.select("biome", "id_loi", "gid", "id_data_loi_loinames")
-    return (pairs.where(F.col("area") > 0).join(F.broadcast(links), ["biome", "id_loi", "gid"])
-            .select("biome", "year", "uid", "id_data_loi_loinames", "id_period", "area",
-                    "bucket"))
+    return (pairs.where(F.col("area") > 0).join(SP.broadcast_if_small(links), ["biome", "id_loi", "gid"])
+            .select("biome", "year", "uid", "id_data_loi_loinames", "id_period", "area"))
 
 
 def run_to_completion(wh: Warehouse) -> DataFrame:
@@ -62,4 +61,4 @@ def run_to_completion(wh: Warehouse) -> DataFrame:
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    return s.derived().drop("bucket")
+    return s.derived()

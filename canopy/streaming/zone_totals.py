@@ -18,7 +18,7 @@ from canopy.sources import tables as TB
 from canopy.streaming.upsert import LatestVersionStream
 
 CONTRIBUTION_SCHEMA = ("uid bigint, biome string, id_loi bigint, gid bigint, year int, "
-                       "area double, bucket int")
+                       "area double")
 
 
 def contributions(current: DataFrame, zone: DataFrame, zone_layer: DataFrame) -> DataFrame:
@@ -26,11 +26,11 @@ def contributions(current: DataFrame, zone: DataFrame, zone_layer: DataFrame) ->
     polys = S.with_repaired(
         current.withColumn("year", S.mapping_year(F.col("class_name")))
         .where(F.col("year").isNotNull() & (F.col("srid") == S.SRID)))
-    pairs = A.intersections(polys.select("uid", "biome", "year", "bucket", "geom", *SP.BOX),
+    pairs = A.intersections(polys.select("uid", "biome", "year", "geom", *SP.BOX),
                             A.layer_shapes(zone, zone_layer))
     return (pairs.where(F.col("area") > 0)
-            .join(F.broadcast(A.layer_map(zone_layer)), "gid")
-            .select("uid", "biome", "id_loi", "gid", "year", "area", "bucket"))
+            .join(SP.broadcast_if_small(A.layer_map(zone_layer)), "gid")
+            .select("uid", "biome", "id_loi", "gid", "year", "area"))
 
 
 def totals(contrib: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Streams with out-of-order and revised rows end where the batch answer is."""
+import datetime as dt
 import tempfile
 import time
+from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from canopy import jobs
 from canopy.plans.store import Warehouse
 from canopy.sources import tables as TB
 from canopy.streaming import zone_totals
+from canopy.streaming.upsert import LatestVersionStream
 
 
 def _copy_tables(spark, src_root, dst_root):
@@ -56,8 +59,33 @@ def test_streaming_features_equals_batch(spark, data_root):
                       for r in jobs.streaming_features(spark, root).collect())
     wh = Warehouse(spark, root, tempfile.mkdtemp(prefix="wh-"))
     plan, members = features_stream.scope(wh)
-    current = S.latest_source_revision(wh.source()).withColumn("bucket", F.lit(0))
+    current = S.latest_source_revision(wh.source())
     batch = features_stream.overlay_rows(current, plan, members, wh.inputs.zone)
     expected = sorted((r.uid, r.id_data_loi_loinames, r.id_period, round(r.area, 12))
                       for r in batch.collect())
     assert streamed == expected and expected
+
+
+def _version(uid, day, area):
+    at = dt.datetime(2024, 1, day)
+    return (uid, "amazon", "d2020", "AM", "1", None, area, 4674, at, None)
+
+
+def test_batches_only_append_until_changes_are_merged(spark):
+    folder = tempfile.mkdtemp(prefix="stream-state-")
+    stream = LatestVersionStream(spark, folder, f"{folder}/state",
+                                 lambda rows: rows.where("area_km > 0").select("uid", F.explode(F.array("area_km", F.col("area_km") * 2)).alias("size")),
+                                 "uid bigint, size double", merge_least=8)
+    rows = lambda *versions: spark.createDataFrame(list(versions), TB.SCHEMAS["yearly_deforestation"])
+    held = lambda: sorted((r.uid, r.size) for r in stream.derived().collect())
+    files = lambda: {p: p.stat().st_mtime_ns for p in Path(folder).rglob("*.parquet") if p.is_file()}
+
+    stream.add_batch(rows(_version(1, 5, 1.0), _version(2, 5, 4.0), _version(1, 3, 9.0)), 0)
+    first = files()
+    stream.add_batch(rows(_version(1, 4, 7.0), _version(2, 6, 0.0)), 1)           # an older version; one without derived rows
+    assert held() == [(1, 1.0), (1, 2.0)] and first.items() <= files().items()
+    stream.add_batch(rows(_version(1, 5, 1.0), _version(2, 5, 4.0)), 2)           # delivered again
+    assert held() == [(1, 1.0), (1, 2.0)] and Path(f"{folder}/state/merges").exists()
+    stream.add_batch(rows(_version(1, 5, 1.0), _version(2, 5, 4.0)), 2)           # the batch runs again
+    stream.add_batch(rows(_version(2, 7, 3.0), _version(3, 1, 5.0)), 3)
+    assert held() == [(1, 1.0), (1, 2.0), (2, 3.0), (2, 6.0), (3, 5.0), (3, 10.0)]
