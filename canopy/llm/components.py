@@ -13,19 +13,20 @@ def components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of longs, in any direction; loops and repeats do not matter. Two steps
     alternate until nothing moves: each node links its larger neighbours, then its smaller ones, to
-    the smallest node it knows. Neighbours are only ever reduced to their minimum, so a node with
-    any number of them is no burden to one task.
+    the smallest node it knows. The edges of a node with very many neighbours are never brought
+    together: see ``_with_least``.
     """
     a, b = edges.columns
     tree = cut_lineage(_down(edges.select(F.col(a).alias("node"), F.col(b).alias("root"))))
     mark = _mark(tree)
     while mark[0]:
         both = tree.unionByName(tree.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
-        large = _down(both.where("root > node").join(least, "node")
-                      .select(F.col("root").alias("node"), F.col("least").alias("root")))
-        least = large.groupBy("node").agg(F.min("root").alias("least"))
-        small = large.join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
+        least = cut_lineage(both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"), F.count(F.lit(1)).alias("edges")))
+        large = cut_lineage(_down(_with_least(both.where("root > node"), least, mark[0])
+                                  .select(F.col("root").alias("node"), F.col("least").alias("root"))))
+        least = cut_lineage(large.groupBy("node").agg(F.min("root").alias("least"), F.count(F.lit(1)).alias("edges")))
+        small = _with_least(large, least, mark[0]).select(F.col("root").alias("node"), F.col("least").alias("root"))
+        least = least.select("node", "least")
         tree = cut_lineage(_down(small.unionByName(least.withColumnRenamed("least", "root"))))
         before, mark = mark, _mark(tree)
         if mark == before:
@@ -34,6 +35,14 @@ def components(edges: DataFrame) -> DataFrame:
     return tree.unionByName(roots)
 
 
+def _with_least(edges: DataFrame, least: DataFrame, total: int) -> DataFrame:
+    """Each edge with the smallest neighbour of its node. Nodes with more than a thousandth of all edges
+    are 2000 at most: they are sent to every task, and their edges stay where they are."""
+    busy = F.broadcast(least.where(F.col("edges") * 1000 > total).select("node", "least"))
+    rest = edges.join(busy, "node", "left_anti").join(least.select("node", "least"), "node")
+    return edges.join(busy, "node").unionByName(rest)
+
+
 def _down(edges: DataFrame) -> DataFrame:
     """Each edge once, from its larger to its smaller node."""
     return edges.where("node <> root").select(
