@@ -87,10 +87,10 @@ class _Group:
 
 class Finder:
     """Searches texts for a block of benchmark items; ``error`` is the edit budget as a share of
-    an item's length. Items of fewer than ``shortest`` characters are left out."""
+    an item's length."""
 
-    def __init__(self, items: list[tuple[int, str]], error: float, shortest: int = 1):
-        texts = [(i, p) for i, p in ((i, plain(t)) for i, t in items) if len(p) >= max(shortest, 1)]
+    def __init__(self, items: list[tuple[int, str]], error: float):
+        texts = [(i, p) for i, p in ((i, plain(t)) for i, t in items) if p]
         self.items = [(i, _points(p)) for i, p in texts if len(p) >= _SHORT]
         self.short: dict[str, list[tuple[int, str]]] = {}       # by their first word or sign
         for i, p in texts:
@@ -162,7 +162,7 @@ class Finder:
                     yield last
 
 
-def _finders(benchmark: DataFrame, error: float, block: int, shortest: int = 1) -> Iterator[Callable[[], Finder]]:
+def _finders(benchmark: DataFrame, error: float, block: int) -> Iterator[Callable[[], Finder]]:
     """One function per block of benchmark items; called in a task it makes the block's finder."""
     spark = benchmark.sparkSession
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
@@ -170,7 +170,7 @@ def _finders(benchmark: DataFrame, error: float, block: int, shortest: int = 1)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     for b in range(blocks):
         sent = spark.sparkContext.broadcast([tuple(r) for r in items.where(part == b).collect()])
-        yield lambda sent=sent: Finder(sent.value, error, shortest)
+        yield lambda sent=sent: Finder(sent.value, error)
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, error: float = 0.05, block: int = 5000) -> DataFrame:
@@ -198,13 +198,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, error: float = 0.05, block
     return out
 
 
-def clean(docs: DataFrame, benchmark: DataFrame, error: float = 0.05, block: int = 5000, shortest: int = 20) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark item; see ``find_items``.
-
-    Items of fewer than ``shortest`` characters, such as a single name or number, stand in many texts
-    that have nothing to do with the benchmark, so no row is dropped for them; 1 counts every item.
-    """
-    for make in _finders(benchmark, error, block, shortest):
+def clean(docs: DataFrame, benchmark: DataFrame, error: float = 0.05, block: int = 5000) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark item; see ``find_items``. Every item counts,
+    however short: where a benchmark has single names or numbers, leave those out of ``benchmark``."""
+    for make in _finders(benchmark, error, block):
         def keep(batches: Iterator[pa.RecordBatch], make=make) -> Iterator[pa.RecordBatch]:
             finder = make()
             for batch in batches:

@@ -73,5 +73,4 @@ def test_short_items_are_found_as_whole_words(spark):
     bench = spark.createDataFrame([(1, "blue whale"), (2, "x+y=2"), (3, " "), (4, "(x")], "item_id long, text string")
     found = {tuple(r) for r in D.find_items(docs, bench).collect()}
     assert found == {(1, 1, 6, 16, 0), (1, 1, 20, 30, 0), (3, 2, 1, 6, 0), (3, 4, 0, 2, 0)}
-    assert D.clean(docs, bench).count() == 4
-    assert {r.doc_id for r in D.clean(docs, bench, shortest=1).collect()} == {2, 4}
+    assert {r.doc_id for r in D.clean(docs, bench).collect()} == {2, 4}
