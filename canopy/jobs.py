@@ -202,7 +202,7 @@ def geometry_contract(spark: SparkSession, root: str, warehouse: str | None = No
     """Contract verdict of every source row; rows that break the contract are written with all
     their columns to the quarantine table."""
     wh = _wh(spark, root, warehouse)
-    checked = session.cut_lineage(S.geometry_contract(wh.source()))
+    checked = S.geometry_contract(wh.source())
     checked.where(F.col("verdict") != "ok").write.mode("overwrite").parquet(
         wh.path("quarantine_contract"))
     return checked.select("uid", "updated_at", "verdict")
@@ -479,7 +479,8 @@ def append_new_facts(spark: SparkSession, root: str, run_ts: dt.datetime | None
     r = FB.resolve(wh, wh.inputs.job_config)
     FB.ensure_pieces(wh, r.plan, wh.inputs.job_config)
     cands = FB.candidate_facts(wh, r, ts).drop("area")
-    return FB.append_facts(wh, cands, ts).drop("area")
+    periods = [row.id_period for row in r.plan.select("id_period").distinct().collect()]
+    return FB.append_facts(wh, cands, ts, periods).drop("area")
 
 
 def refresh_biomes(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
