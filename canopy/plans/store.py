@@ -218,5 +218,6 @@ class Warehouse:
         body = T.StructType([f for f in df.schema.fields if f.name not in ("biome", "year")])
         for biome, year in keys:
             target = f"{path}/biome={biome}/year={year}"
-            if counts.get((biome, year), 0) == 0 and path_exists(self.spark, target):
+            # One empty partition is enough for a table that has no rows yet to be readable.
+            if counts.get((biome, year), 0) == 0 and (path_exists(self.spark, target) or not path_exists(self.spark, path)):
                 self.spark.createDataFrame([], body).write.mode("overwrite").parquet(target)
