@@ -777,6 +777,17 @@ def clearing_increment(spark: SparkSession, root: str) -> DataFrame:
     return A.clearing_increment(_current(_t(spark, root)))
 
 
+def clearing_fronts(spark: SparkSession, root: str, distance: float = 0.01) -> DataFrame:
+    """Clearing per biome and year by the year its front opened, to tell new fronts from old ones that
+    grow."""
+    return A.clearing_fronts(_current(_t(spark, root)), distance)
+
+
+def restated_totals(spark: SparkSession, root: str) -> DataFrame:
+    """How each mapping year's cleared total changed from one yearly report to the next."""
+    return A.restated_totals(_t(spark, root).yearly_deforestation)
+
+
 def loss_around_zones(spark: SparkSession, root: str, layer: int = 3, distance: float = 0.1) -> DataFrame:
     """Clearing close to each zone of a layer but outside it, per biome and year (distance in degrees)."""
     t = _t(spark, root)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from canopy import session
 from canopy.functions import geometry as G
 from canopy.operators import spatial as SP
-from canopy.operators.source import mapping_year
+from canopy.operators.source import SRID, mapping_year
 
 
 def layer_shapes(zone: DataFrame, zone_layer: DataFrame, layer: int | None = None) -> DataFrame:
@@ -265,6 +265,74 @@ def clearing_increment(polys: DataFrame, cell_size: float = SP.POLYGON_CELL_SIZE
     return per_year.withColumn("total_area", F.sum("new_area").over(so_far))
 
 
+def clearing_fronts(polys: DataFrame, distance: float, cell_size: float = SP.POLYGON_CELL_SIZE) -> DataFrame:
+    """Polygons and their area per biome, year and the year in which their front opened.
+
+    A polygon grows from those of earlier years within ``distance``. Its front opened in the earliest
+    year that a chain of such polygons leads back to. Chains rise by a year at least with every step,
+    so the rounds below are no more than there are years."""
+    polys = session.cut_lineage(polys.select("uid", "biome", "year", "geom", "geom_area", *SP.BOX))
+    half = distance / 2 * (1 + 1e-9)
+    grown = polys.select("uid", "biome", "year", *[(F.col(c) + (half if c.endswith("max") else -half)).alias(c) for c in SP.BOX])
+    pairs = SP.self_pairs(grown, cell_size, on=("biome",)).where("year <> b_year")
+    near = SP.with_shapes(pairs, polys).where(G.distance(F.col("geom"), F.col("b_geom")) <= distance)
+    first = F.col("year") < F.col("b_year")
+    steps = session.cut_lineage(near.select(F.when(first, F.col("uid")).otherwise(F.col("b_uid")).alias("from"),
+                                            F.when(first, F.col("b_uid")).otherwise(F.col("uid")).alias("uid")))
+    fronts = session.cut_lineage(polys.select("uid", F.col("year").alias("front_year")))
+    while True:
+        offered = (steps.join(fronts.withColumnRenamed("uid", "from"), "from")
+                   .groupBy("uid").agg(F.min("front_year").alias("offered")))
+        earlier = fronts.join(offered, "uid", "left").select(
+            "uid", F.least("front_year", "offered").alias("front_year"), (F.col("offered") < F.col("front_year")).alias("moved"))
+        earlier = session.cut_lineage(earlier)
+        fronts = earlier.drop("moved")
+        if earlier.where("moved").isEmpty():
+            break
+    return polys.join(fronts, "uid").groupBy("biome", "year", "front_year").agg(
+        F.count(F.lit(1)).alias("polygons"), F.sum("geom_area").alias("area"))
+
+
+def restated_totals(source: DataFrame) -> DataFrame:
+    """Cleared polygons and area of each biome and mapping year as every yearly report gave them, and
+    what changed since the report before.
+
+    A report takes each polygon's latest version of its year or earlier. One pass over the versions
+    tells what each of them adds to a report or takes away; reports are running sums of that."""
+    rows = source.dropDuplicates(["uid", "updated_at"])
+    shape = G.describe(G.repair(F.col("geom")))
+    rows = rows.select("uid", "updated_at", "biome", mapping_year(F.col("class_name")).alias("year"), "srid", shape.alias("s"))
+    counts = F.col("year").isNotNull() & (F.col("srid") == SRID) & ~F.col("s.empty")
+    held = F.when(counts, F.struct("biome", "year", F.col("s.area").alias("area")))
+    last = (rows.select("uid", "updated_at", held.alias("held"), F.year("updated_at").alias("report_year"))
+            .groupBy("uid", "report_year").agg(F.max(F.struct("updated_at", "held")).alias("v"))
+            .select("uid", "report_year", F.col("v.held").alias("now")))
+    before = F.lag("now").over(Window.partitionBy("uid").orderBy("report_year"))
+    steps = last.withColumn("old", before)
+    same = (F.col("now.biome") == F.col("old.biome")) & (F.col("now.year") == F.col("old.year"))
+    zero = F.lit(0.0)
+
+    def step(side: str, polygons: int, added, changed, removed) -> Column:
+        return F.struct(F.col(f"{side}.biome").alias("biome"), F.col(f"{side}.year").alias("year"), F.lit(polygons).alias("polygons"),
+                        added.alias("added"), changed.alias("changed"), removed.alias("removed"))
+
+    events = F.when(same, F.array(step("now", 0, zero, F.col("now.area") - F.col("old.area"), zero))).otherwise(F.array(
+        step("now", 1, F.col("now.area"), zero, zero), step("old", -1, zero, zero, F.col("old.area"))))
+    sums = [F.sum(c).alias(c) for c in ("polygons", "added", "changed", "removed")]
+    moved = (steps.select("report_year", F.inline(events)).where("biome is not null")
+             .groupBy("biome", "year", "report_year").agg(*sums))
+    moved = session.cut_lineage(moved)                     # a row per biome, mapping year and report
+    latest = source.agg(F.year(F.max("updated_at")).alias("latest"))
+    reports = (moved.groupBy("biome", "year").agg(F.min("report_year").alias("first")).crossJoin(F.broadcast(latest))
+               .select("biome", "year", F.explode(F.sequence("first", "latest")).alias("report_year")))
+    so_far = Window.partitionBy("biome", "year").orderBy("report_year").rowsBetween(Window.unboundedPreceding, 0)
+    filled = reports.join(moved, ["biome", "year", "report_year"], "left").fillna(0)
+    polygons = F.sum("polygons").over(so_far)
+    area = F.sum(F.col("added") + F.col("changed") - F.col("removed")).over(so_far)
+    return filled.select("biome", "year", "report_year", polygons.alias("polygons"), F.when(polygons > 0, area).otherwise(0.0).alias("area"),
+                         "added", "changed", "removed")
+
+
 def nearest_zone(polys: DataFrame, shapes: DataFrame, start_radius: float = 0.5,
                  growth: float = 4.0) -> DataFrame:
     """Nearest zone for polygons that share no point with any zone. The search radius grows

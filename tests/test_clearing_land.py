@@ -1,10 +1,13 @@
 """Land counted once, clearing near zones and where layers meet, against counts of small squares."""
+import datetime as dt
 import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from canopy import session
+from canopy.functions import geometry as G
 from canopy.operators import analytics as A
 from canopy.operators import spatial as SP
 from tests.shapes import UNIT, polygons, random_box, squares, wkt
@@ -136,3 +139,51 @@ def test_wide_boxes_over_a_crowded_cell(spark):
     crowded = SP.crowded_cells(polys, SP.BOX, SP.POLYGON_CELL_SIZE, target=4)
     rows = SP.fine_cells(polys, SP.BOX, SP.POLYGON_CELL_SIZE, crowded, meet=(1, 2)).groupBy("uid").count()
     assert rows.agg(F.max("count")).first()[0] < 200
+
+
+def test_fronts_lead_back_to_their_first_year(spark):
+    rng = random.Random(13)
+    rows = [(i, rng.choice("ab"), 2000 + rng.randrange(12), random_box(rng, 50, 6)) for i in range(160)]
+    rows += [(500 + i, "a", 2000 + i, (200 + 3 * i, 0, 202 + 3 * i, 2)) for i in range(12)]        # a long chain
+    for d in (UNIT, 0.0):
+        front = {}
+        for i, biome, year, box in sorted(rows, key=lambda r: r[2]):
+            older = [front[j] for j, b, y, other in rows if b == biome and y < year and _gap(box, other) <= d]
+            front[i] = min([year, *older])
+        want = defaultdict(lambda: [0, 0.0])
+        for i, biome, year, box in rows:
+            want[biome, year, front[i]][0] += 1
+            want[biome, year, front[i]][1] += len(squares(box)) * AREA
+        got = A.clearing_fronts(polygons(spark, [(i, b, y, wkt(box)) for i, b, y, box in rows]), d).collect()
+        near({(r.biome, r.year, r.front_year): [r.polygons, r.area] for r in got}, dict(want))
+
+
+def test_reports_as_they_were_given(spark):
+    rng = random.Random(14)
+    rows = []
+    for uid in range(70):
+        for _ in range(rng.randint(1, 5)):
+            at = dt.datetime(2010 + rng.randrange(7), rng.randint(1, 12), rng.randint(1, 28), rng.randrange(24))
+            shape = rng.choice([None, wkt(random_box(rng, 9, 5)), wkt(random_box(rng, 9, 5)), "MULTIPOLYGON EMPTY"])
+            rows.append((uid, rng.choice("ab"), rng.choice(["d2008", "d2009", "d2009", "r2009"]), rng.choice([4674, 4674, 4326]), at, shape))
+    rows = list({(r[0], r[4]): r for r in rows}.values())
+    table = spark.createDataFrame(rows + rows[:9], "uid long, biome string, class_name string, srid int, updated_at timestamp, wkt string")
+    table = session.cut_lineage(table.withColumn("geom", G.from_text(F.col("wkt"))))
+    size = {r.wkt: r.area for r in table.where("wkt is not null").select("wkt", G.area(F.col("geom")).alias("area")).collect()}
+    want, before = {}, {}
+    for report in range(2010, max(r[4].year for r in rows) + 1):
+        latest = {}
+        for r in sorted(rows, key=lambda r: r[4]):
+            if r[4].year <= report:
+                latest[r[0]] = r
+        now = defaultdict(dict)
+        for r in latest.values():
+            if r[2][0] == "d" and r[3] == 4674 and size.get(r[5]):
+                now[r[1], int(r[2][1:])][r[0]] = size[r[5]]
+        for key in now.keys() | before.keys():
+            a, b = now.get(key, {}), before.get(key, {})
+            want[(*key, report)] = [len(a), sum(a.values()), sum(a[u] for u in a.keys() - b.keys()),
+                                    sum(a[u] - b[u] for u in a.keys() & b.keys()), sum(b[u] for u in b.keys() - a.keys())]
+        before = {k: now.get(k, {}) for k in now.keys() | before.keys()}
+    got = {(r.biome, r.year, r.report_year): [r.polygons, r.area, r.added, r.changed, r.removed] for r in A.restated_totals(table).collect()}
+    near(got, want)
