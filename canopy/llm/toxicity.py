@@ -52,9 +52,8 @@ class _Grams:
 def _sample_grams(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[list[np.ndarray], np.ndarray, float]:
     """N-grams and labels of up to ``rows`` texts of each class, and the share of toxic labels."""
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = known.agg(F.avg("toxic")).first()[0]
-    if share is None or share in (0.0, 1.0):
-        raise ValueError("labels of both classes are needed")
+    yes, rated = known.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
+    share = yes / rated if 0 < yes < rated else (yes + 0.5) / (rated + 1)
     order = F.xxhash64(F.lit(5), "doc_id")
     chosen = known.where("toxic = 1").orderBy(order, "doc_id").limit(rows).unionByName(
         known.where("toxic = 0").orderBy(order, "doc_id").limit(rows))
@@ -78,9 +77,13 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 2500, penalty:
     """Learn from labelled texts: ``labels`` has doc_id and toxic (0 or 1).
 
     At most ``rows_per_class`` texts of each class are used, chosen by a hash of their id; that
-    bounds what the driver holds. The bias is set for the share of toxic texts among all labels.
+    bounds what the driver holds. The bias is set for the share of toxic texts among all labels. Where
+    the labelled texts are all of one class, or there are none, nothing can be learned from them: every
+    text then gets that share as its score.
     """
     grams, toxic, share = _sample_grams(docs, labels, rows_per_class)
+    if not 0 < toxic.sum() < len(toxic):
+        return Model(np.zeros(BUCKETS, dtype=np.float32), float(np.log(share / (1 - share))))
     yes = np.bincount(np.concatenate([g for g, t in zip(grams, toxic) if t]), minlength=BUCKETS)
     no = np.bincount(np.concatenate([g for g, t in zip(grams, toxic) if not t]), minlength=BUCKETS)
     n_yes, n_no = toxic.sum(), len(toxic) - toxic.sum()

@@ -31,7 +31,11 @@ def test_held_out_texts_are_told_apart(spark):
     assert toxicity.score(docs.limit(0), model).count() == 0
 
 
-def test_one_class_is_refused(spark):
-    rows = spark.createDataFrame([(1, "a", 0)], "doc_id long, text string, toxic int")
-    with pytest.raises(ValueError):
-        toxicity.fit(rows, rows)
+@pytest.mark.parametrize("labels, share", [([], 0.5), ([(1, 0)], 0.25), ([(1, 1), (2, 1), (3, 1)], 0.875), ([(1, 1), (9, 0)], 0.5)])
+def test_without_texts_of_both_classes_all_score_alike(spark, labels, share):
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    scored = toxicity.score(docs, toxicity.fit(docs, labels)).collect()
+    assert len(scored) == 3 and all(r.score == pytest.approx(share) for r in scored)
+    none = docs.limit(0)
+    assert toxicity.score(none, toxicity.fit(none, labels)).collect() == []
