@@ -10,6 +10,11 @@ their first ``size`` words; equal passages agree on it, and neighbouring suffixe
 they travel as one row. And each row holds a hash per suffix, which names its node at depth
 ``size``. A task drops what it has itself met before, so a passage that a third of the corpus shares
 is sent on once by each task, not once for each copy.
+
+A prefix that very many documents have, with other words around it in each, would still fill one
+subtree. A sample of the documents shows such prefixes; below them the tree is split at depth
+``size``, so that each node goes to a task by itself. The sample decides only where suffixes meet,
+never which of them are repeats.
 """
 
 from __future__ import annotations
@@ -55,9 +60,9 @@ def _spans(starts: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray,
     return first, count + size - 1
 
 
-def _suffix_rows(block: pa.RecordBatch, size: int) -> pa.RecordBatch | None:
+def _suffix_rows(block: pa.RecordBatch, size: int, crowded: np.ndarray) -> pa.RecordBatch | None:
     """The suffixes of some documents, grouped for their subtrees; repeats within the block are
-    settled here and sent on as spans (rows with a length)."""
+    settled here and sent on as spans (rows with a length). ``crowded`` subtrees are split by node."""
     # The same row given twice is one document.
     _, rows = np.unique(block.column("row_key").to_numpy(), return_index=True)
     block = block.take(pa.array(np.sort(rows)))
@@ -72,6 +77,8 @@ def _suffix_rows(block: pa.RecordBatch, size: int) -> pa.RecordBatch | None:
     start = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
     at = found.first[:-1][row] + start
     node, subtree = node[at], subtree[at]
+    split = np.isin(subtree, crowded)
+    subtree[split] ^= node[split] * np.uint64(0xD6E8FEB86659FD93)
     doc_id, known = _ids(block.column("doc_id"))
     row_key = block.column("row_key").to_numpy()
 
@@ -140,30 +147,45 @@ def _repeats(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
          pa.array(covered.astype(np.int32))], schema=settled.schema)])
 
 
-def repeated_spans(docs: DataFrame, size: int = 20) -> DataFrame:
-    """row_key, start and length, in words, of the passages to remove. ``docs`` has doc_id, text and
-    row_key, which tells its rows apart."""
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _suffixes(docs: DataFrame, size: int, crowded: np.ndarray) -> DataFrame:
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in W.blocks(batch, "text"):
-                if (rows := _suffix_rows(block, size)) is not None:
+                if (rows := _suffix_rows(block, size, crowded)) is not None:
                     yield rows
 
+    return docs.select("doc_id", "row_key", "text").mapInArrow(rows_of, _DDL)
+
+
+def crowded_subtrees(docs: DataFrame, size: int = 20, sample_rows: int = 20_000, share: float = 0.001) -> np.ndarray:
+    """Keys of the subtrees that get a row from more than ``share`` of about ``sample_rows`` documents
+    drawn from the whole table, and from 20 at least. Their number is bounded by what the sample holds."""
+    drawn = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=1)
+    found = (_suffixes(drawn, size, np.empty(0, np.uint64)).where("length = 0").groupBy("subtree").count()
+             .where(F.col("count") > max(20, share * sample_rows)).select("subtree").toArrow())
+    return found.column("subtree").to_numpy().view(np.uint64)
+
+
+def repeated_spans(docs: DataFrame, size: int = 20) -> DataFrame:
+    """row_key, start and length, in words, of the passages to remove. ``docs`` has doc_id, text and
+    row_key, which tells its rows apart."""
     def subtrees(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        enough = rows
         for batch in batches:
             held.append(batch)
-            if sum(b.num_rows for b in held) >= rows:
+            if sum(b.num_rows for b in held) >= enough:
                 whole = pa.concat_batches(held)
                 key = whole.column("subtree").to_numpy()
                 cut = int(np.searchsorted(key, key[-1]))        # the last subtree may go on
                 held = [whole.slice(cut)]
+                enough = max(rows, 2 * held[0].num_rows)        # so rows are copied twice on average, not each time
                 if cut:
                     yield _repeats(whole.slice(0, cut), size)
         if held:
             yield _repeats(pa.concat_batches(held), size)
 
-    return (docs.select("doc_id", "row_key", "text").mapInArrow(suffixes, _DDL)
+    return (_suffixes(docs, size, crowded_subtrees(docs, size))
             .repartition("subtree").sortWithinPartitions("subtree")
             .mapInArrow(subtrees, "row_key long, start int, length int"))
 

@@ -3,7 +3,9 @@ import re
 
 import pytest
 
-from canopy.llm.substrings import remove_repeats
+from pyspark.sql import functions as F
+
+from canopy.llm.substrings import crowded_subtrees, remove_repeats
 
 
 def _expected(rows, size):
@@ -40,3 +42,21 @@ def test_removal_matches_brute_force(spark, size):
     got = sorted((tuple(r) for r in remove_repeats(docs, size).collect()), key=str)
     assert got == _expected(rows, size)
     assert remove_repeats(docs.limit(0), size).count() == 0
+
+
+def test_a_prefix_that_most_documents_have_is_split_below(spark):
+    rng = random.Random(3)
+    word = lambda: f"w{rng.randrange(10 ** 6)}"
+    phrases = [[word() for _ in range(6)] for _ in range(6)]
+    tails = [[word() for _ in range(30)] for _ in range(5)]
+    rows = []
+    for i in range(200):
+        words = []
+        for phrase in phrases:                  # known words, now and then followed by a known passage
+            words += [word() for _ in range(25)] + phrase + (rng.choice(tails) if rng.random() < 0.1 else [])
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert len(crowded_subtrees(docs.withColumn("row_key", F.xxhash64("doc_id", "text")))) > 0
+    got = sorted((tuple(r) for r in remove_repeats(docs).collect()), key=str)
+    assert got == _expected(rows, 20)
+    assert sum(r[3] for r in got) > 0
