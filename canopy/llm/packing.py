@@ -23,13 +23,15 @@ def sum_of_squares(lengths: Iterable[int], capacity: int) -> tuple[np.ndarray, n
     bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     used, never = 0, np.iinfo(np.int64).max
     for i, size in enumerate(lengths.tolist()):
-        # Half the change of the sum when a bin of gap g becomes one of gap g - size.
-        change = np.where(count[size:] > 0, count[:capacity + 1 - size] - count[size:] + 1, never)
+        # Change of the sum when a bin of gap g becomes one of gap g - size.
+        change = np.where(count[size:] > 0, 2 * (count[:capacity + 1 - size] - count[size:] + 1), never)
         if change[0] != never:
             change[0] -= 1                             # a filled bin adds to no other count
         best = int(change.argmin())
         gap = size + best
-        if change[best] == never or size < capacity and change[best] > count[capacity - size] + 1:
+        # A new bin takes none from any count, and one that is filled at once changes nothing.
+        opened = 2 * count[capacity - size] + 1 if size < capacity else 0
+        if change[best] > opened:
             gap, chosen = capacity, used
             used += 1
         else:
@@ -56,7 +58,9 @@ def pack(pieces: DataFrame, capacity: int, rows: int, rows_per_group: int = 20_0
     def place(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["length", *[c for c in order if c != "length"]],
                                 ascending=False, kind="stable")
-        bins, offsets = sum_of_squares(part["length"], capacity)
+        mixed = part.iloc[np.random.default_rng(0).permutation(len(part))]
+        tries = [(p, *sum_of_squares(p["length"], capacity)) for p in (part, mixed)]
+        part, bins, offsets = min(tries, key=lambda t: t[1].max())
         return part.assign(sequence_id=bins * groups + part["__group"], offset=offsets)[names]
 
     order = pieces.columns
