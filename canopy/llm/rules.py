@@ -145,12 +145,14 @@ def cascade(rules: Sequence[Rule]) -> Column:
 def judge(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_rows: int = 2000) -> DataFrame:
     """Add the measures, ``rejected_by`` (a rule's name or null) and ``kept``.
 
-    The cascade's order comes from ``sample_rows`` documents. A null or empty text has no words
-    and is rejected as too short. Every row is judged by itself, so repeated rows get the same
-    verdict, and an empty table gives an empty result.
+    The cascade's order comes from about ``sample_rows`` documents, drawn from the whole table. A
+    null or empty text has no words and is rejected as too short. Every row is judged by itself, so
+    repeated rows get the same verdict, and an empty table gives an empty result.
     """
     measured = measures(docs)
-    sample = cut_lineage(docs.select("text").limit(sample_rows))
+    # Each task writes the few rows it draws: nothing is shuffled, however many tasks there are.
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = cut_lineage(docs.select("text").sample(share, seed=1))
     ordered = order_by_yield(measures(sample), rules)
     judged = measured.withColumn("rejected_by", cascade(ordered))
     return judged.withColumn("kept", F.col("rejected_by").isNull())

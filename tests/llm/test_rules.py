@@ -52,3 +52,12 @@ def test_rules_are_ordered_by_rejections_per_cost(spark):
     cheap = rules.Rule("cheap", "id < 15000")
     names = [r.name for r in rules.order_by_yield(docs, [never, dear, cheap], repeats=3)]
     assert names[-1] == "never"
+
+
+def test_the_sample_does_not_grow_with_the_partitions(spark, monkeypatch):
+    drawn = []
+    monkeypatch.setattr(rules, "order_by_yield", lambda sample, r: drawn.append(sample.count()) or list(r))
+    docs = spark.range(20_000).selectExpr("id as doc_id", "'some words' as text")
+    for parts in (2, 40):
+        rules.judge(docs.repartition(parts), sample_rows=500)
+    assert all(350 < n < 650 for n in drawn)
