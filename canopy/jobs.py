@@ -9,6 +9,7 @@ folder under the cluster's ``spark.checkpoint.dir``. Input tables are never modi
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from canopy.operators import source as S
 from canopy.operators import spatial as SP
 from canopy.plans import control as CT
 from canopy.plans import features as FB
+from canopy.plans import history as H
 from canopy.plans import ingest as I
 from canopy.plans import publish as P
 from canopy.plans.store import Warehouse, has_data, new_run_id
@@ -465,10 +467,10 @@ def ingest_biome_year(spark: SparkSession, root: str, max_vertices: int = I.MAX_
 
 
 def build_features(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
-                   warehouse: str | None = None) -> DataFrame:
-    """Overlay the planned pieces with their zones and append the new fact rows."""
+                   warehouse: str | None = None, key: Sequence[str] = FX.FACT_KEY) -> DataFrame:
+    """Overlay the planned pieces with their zones and append the fact rows whose ``key`` is new."""
     wh = _wh(spark, root, warehouse)
-    return FB.build_features(wh, wh.inputs.job_config, run_ts or _now())
+    return FB.build_features(wh, wh.inputs.job_config, run_ts or _now(), key=key)
 
 
 def append_new_facts(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
@@ -575,7 +577,7 @@ def migration_parity_check(spark: SparkSession, root: str, warehouse: str | None
                            ) -> DataFrame:
     """Per period and zone link: legacy facts against the same periods rebuilt here."""
     wh = _wh(spark, root, warehouse)
-    return CT.migration_parity(wh, _now())
+    return H.migration_parity(wh, _now())
 
 
 # ----------------------------------------------------------------- fact table audits

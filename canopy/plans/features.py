@@ -9,6 +9,7 @@ under a fresh run folder, so a failed run appends nothing and a rerun appends no
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -86,12 +87,13 @@ def candidate_facts(wh: Warehouse, r: Resolved, run_ts: dt.datetime,
 
 
 def append_facts(wh: Warehouse, candidates: DataFrame, run_ts: dt.datetime,
-                 period_ids: list[int] | None = None) -> DataFrame:
-    """Append the candidates whose key is new and return the appended rows."""
+                 period_ids: list[int] | None = None, key: Sequence[str] = FX.FACT_KEY) -> DataFrame:
+    """Append the candidates whose key is new and return the appended rows. Facts that agree in the
+    columns of ``key`` are the same fact."""
     existing = wh.features()
     if period_ids is not None:
         existing = existing.where(F.col("id_period").isin(period_ids))
-    fresh = FX.new_facts(candidates, existing)
+    fresh = FX.new_facts(candidates, existing, key)
     run_id = new_run_id(run_ts)
     (fresh.withColumn("run_id", F.lit(run_id))
      .write.mode("append").partitionBy("run_id", "id_period").parquet(wh.path("features")))
@@ -106,10 +108,10 @@ def append_facts(wh: Warehouse, candidates: DataFrame, run_ts: dt.datetime,
 
 def build_features(wh: Warehouse, job_config: DataFrame, run_ts: dt.datetime,
                    cell_size: float = SP.ZONE_CELL_SIZE, stage_missing: bool = True,
-                   pairing: str = "matched") -> DataFrame:
+                   pairing: str = "matched", key: Sequence[str] = FX.FACT_KEY) -> DataFrame:
     r = resolve(wh, job_config, pairing)
     if stage_missing:
         ensure_pieces(wh, r.plan, job_config)
     cands = candidate_facts(wh, r, run_ts, cell_size)
     periods = [row.id_period for row in r.plan.select("id_period").distinct().collect()]
-    return append_facts(wh, cands, run_ts, periods)
+    return append_facts(wh, cands, run_ts, periods, key)
