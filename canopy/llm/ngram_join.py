@@ -62,28 +62,30 @@ def size_classes(size: int) -> range:
 def signatures(grams: np.ndarray) -> np.ndarray:
     """Codes such that any two different but alike sets have one in common.
 
-    In class c the n-grams are dealt into groups, somewhat more than an alike pair of the class can
-    have differences. Each difference changes one group, so if a set has more groups of two or more
-    n-grams than differences, one of those is whole in its partner too, and only those are given.
-    Where that fails, groups of a single n-gram are added; where the groups that hold anything are
-    too few as well, a code that all such sets of the class have.
+    The n-grams of a set are dealt into groups, and each difference of an alike pair changes one group.
+    All sets rank their groups in one order, so it is enough to give one group more than a pair can have
+    differences: a group that is whole in both sets is then among those given of both. Groups of many
+    n-grams come first, as unlike sets seldom share them. A set with fewer groups gives them all, and a
+    code that all such sets have.
+
+    The number of groups depends on the power of two that the larger set of a pair does not exceed, so
+    a set near such a bound gives groups for two of them.
     """
     size, out = len(grams), []
     drawn = W.mix(grams + np.uint64(99))
-    for c in size_classes(size) if size > 3 else ():
-        most = int(_BOUNDS[c])
+    for c in range((size - 1).bit_length(), (size * 5 // 4 - 1).bit_length() + 1) if size > 3 else ():
+        most = 1 << c
         differences = (size + min(most, size * 5 // 4)) // 9
-        groups = most * 11 // 25 + 8
-        group = (drawn % np.uint64(groups)).astype(np.int64)
+        group = (drawn % np.uint64(most * 3 // 10 + 4)).astype(np.int64)
         order = np.argsort(group, kind="stable")
         starts = np.flatnonzero(np.diff(group[order], prepend=-1))
         held = np.diff(starts, append=size)
-        codes = np.add.reduceat(grams[order], starts) + group[order][starts].astype(np.uint64)
-        if (held > 1).sum() > differences:
-            codes = codes[held > 1]
-        elif len(held) <= differences:
-            codes = np.append(codes, np.uint64(0))
-        out.append(W.mix(codes + np.uint64((c + 1) * 0x9E3779B97F4A7C15 % (1 << 64))))
+        codes = W.mix(np.add.reduceat(grams[order], starts) + np.uint64((c + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
+        if len(codes) > differences:
+            codes = codes[np.lexsort((codes, -held))[:differences + 1]]
+        else:
+            codes = np.append(codes, np.uint64(c))
+        out.append(codes)
     return np.concatenate(out).astype(np.int64) if out else np.zeros(0, np.int64)
 
 
@@ -169,8 +171,11 @@ def _shared_groups(docs: DataFrame) -> DataFrame:
 def _verified(docs: DataFrame, profile: DataFrame, met: DataFrame) -> DataFrame:
     """Alike pairs of set codes among the connected sets in ``met`` (node, root)."""
     first = profile.groupBy("code").agg(F.min("row_key").alias("row_key"), F.first("classes").alias("classes"))
-    member = (first.join(met.withColumnRenamed("node", "code"), "code")
-              .withColumn("class", F.explode("classes")))
+    # What fits one tree stays together; only larger sets are split by size, which sends members twice.
+    large = met.groupBy("root").count().where(F.col("count") > _MEMBERS).select("root", F.lit(True).alias("large"))
+    classes = F.when(F.col("large"), F.col("classes")).otherwise(F.array(F.lit(-1)))
+    member = (first.join(met.withColumnRenamed("node", "code").join(large, "root", "left"), "code")
+              .withColumn("class", F.explode(classes)))
     # Large groups are split by hash, and every two splits meet in one tree.
     splits = member.groupBy("root", "class").count().where("count > 1").select(
         "root", "class", F.ceil(F.col("count") / _MEMBERS).cast("int").alias("splits"))
@@ -179,7 +184,8 @@ def _verified(docs: DataFrame, profile: DataFrame, met: DataFrame) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)))
              .select("row_key", F.xxhash64("root", "class", F.least(own, "other"), F.greatest(own, "other")).alias("tree"))
              .groupBy("row_key").agg(F.collect_list("tree").alias("trees")))
-    keyed = docs.select("text", F.xxhash64("doc_id", "text").alias("row_key")).join(trees, "row_key")
+    trees = cut_lineage(trees)
+    keyed = _marked(docs.select("text", F.xxhash64("doc_id", "text").alias("row_key")), "row_key", trees).where("__marked").drop("__marked").join(trees, "row_key")
     schema = pa.schema([("tree", pa.int64()), ("code", pa.int64()), ("grams", pa.binary())])
     sent = _map_texts(keyed, ["trees"], lambda grams, trees: [(t, set_code(grams), grams.tobytes()) for t in trees],
                       schema, "tree long, code long, grams binary")
@@ -204,6 +210,22 @@ def _verified(docs: DataFrame, profile: DataFrame, met: DataFrame) -> DataFrame:
     return sent.repartition("tree").sortWithinPartitions("tree").mapInArrow(search, "code long, other long")
 
 
+def _marked(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` with ``__marked``: true where ``key`` is a row_key of ``wanted``, and for a few others.
+
+    The keys set bits of a map of limited size that every task gets, so texts that a join would drop
+    are left out before they are shuffled."""
+    def place(name: str) -> tuple[F.Column, F.Column]:
+        slot = F.pmod(name, F.lit(1 << 26))
+        return F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+
+    word, bit = place("row_key")
+    bits = wanted.groupBy(word.alias("__word")).agg(F.bit_or(bit).alias("__bits"))
+    word, bit = place(key)
+    return (rows.withColumn("__word", word).join(F.broadcast(bits), "__word", "left")
+            .withColumn("__marked", F.coalesce(F.col("__bits").bitwiseAND(bit) != 0, F.lit(False))).drop("__word", "__bits"))
+
+
 def _pairs_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
     a, b = zip(*found) if found else ((), ())
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["code", "other"])

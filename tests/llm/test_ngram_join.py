@@ -77,6 +77,22 @@ def test_alike_sets_share_a_signature():
                 assert np.intersect1d(J.signatures(a), J.signatures(b)).size, (len(a), len(b))
 
 
+def test_a_set_gives_few_signatures():
+    rng = np.random.default_rng(4)
+    for size in (100, 300, 400, 1000, 5000):
+        grams = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        assert len(J.signatures(grams)) <= size // 2
+        if (size - 1).bit_length() == (size * 5 // 4 - 1).bit_length():      # pairs with no larger power of two
+            assert len(J.signatures(grams)) <= size // 4 + 1
+
+
+def test_only_texts_that_may_be_wanted_are_marked(spark):
+    rows = spark.range(20_000).selectExpr("xxhash64(id) as key", "id")
+    wanted = spark.range(0, 20_000, 40).selectExpr("xxhash64(id) as row_key")
+    marked = {r.id for r in J._marked(rows, "key", wanted).where("__marked").collect()}
+    assert marked >= set(range(0, 20_000, 40)) and len(marked) < 600
+
+
 def test_tree_connects_what_all_pairs_connect():
     rng = np.random.default_rng(2)
     sets = []
