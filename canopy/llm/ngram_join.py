@@ -274,7 +274,11 @@ def keep_one(docs: DataFrame) -> DataFrame:
     first = (grouped.where("root is not null").groupBy("root").agg(F.min(order)["row_key"].alias("__row_key"))
              .select("__row_key", F.lit(True).alias("__once")))
     empty = grouped.where("root is null").select(F.col("row_key").alias("__row_key"), F.lit(False).alias("__once")).distinct()
+    # Rows that are alone in their group stay where they are; the others are looked up.
+    shared = grouped.where("root is not null").groupBy("root").count().where("count > 1").select("root")
+    rows = _marked(docs.withColumn("__row_key", F.xxhash64("doc_id", "text")), "__row_key", grouped.join(shared, "root", "left_semi"))
     # The row given twice has one key; of it one stays as well.
     copy = F.row_number().over(Window.partitionBy("__row_key").orderBy("__row_key"))
-    return (docs.withColumn("__row_key", F.xxhash64("doc_id", "text")).join(first.unionByName(empty), "__row_key")
-            .withColumn("__copy", copy).where("__copy = 1 or not __once").select(*docs.columns))
+    kept = (rows.where("__marked").join(first.unionByName(empty), "__row_key")
+            .withColumn("__copy", copy).where("__copy = 1 or not __once"))
+    return rows.where("not __marked").select(*docs.columns).unionByName(kept.select(*docs.columns))

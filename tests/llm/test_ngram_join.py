@@ -93,6 +93,15 @@ def test_only_texts_that_may_be_wanted_are_marked(spark):
     assert marked >= set(range(0, 20_000, 40)) and len(marked) < 600
 
 
+def test_one_of_each_group_stays(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, long, "a"), (2, long + " more", "b"), (2, long + " more", "b"), (3, "a text of its own kind", "c"), (4, None, "d"),
+            (4, None, "d"), (5, "said twice in the very same row", "e"), (5, "said twice in the very same row", "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key string")
+    got = sorted((r.doc_id, r.row_key) for r in J.keep_one(docs).collect())
+    assert got == [(1, "a"), (3, "c"), (4, "d"), (4, "d"), (5, "e")]
+
+
 def test_tree_connects_what_all_pairs_connect():
     rng = np.random.default_rng(2)
     sets = []
