@@ -16,7 +16,7 @@ from canopy.operators import source as S
 from canopy.operators import spatial as SP
 from canopy.plans.store import Warehouse
 from canopy.sources import tables as TB
-from canopy.streaming.upsert import LatestVersionStream
+from canopy.streaming.upsert import BATCH_BYTES, LatestVersionStream
 
 RESULT_SCHEMA = ("biome string, year int, uid bigint, id_data_loi_loinames bigint, "
                  "id_period bigint, area double")
@@ -57,7 +57,7 @@ def run_to_completion(wh: Warehouse) -> DataFrame:
     s = LatestVersionStream(
         wh.spark, TB.table_path(wh.root, "yearly_deforestation"), wh.path("stream_features"),
         lambda changed: overlay_rows(changed, plan, members, zone), RESULT_SCHEMA)
-    q = s.start(wh.path("stream_features/_checkpoint"))
+    q = s.start(wh.path("stream_features/_checkpoint"), bytes_per_trigger=BATCH_BYTES)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

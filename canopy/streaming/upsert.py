@@ -25,6 +25,9 @@ from canopy.sources import tables as TB
 
 #: Changes are merged once they hold this share of the rows merged before, and no fewer than this many.
 MERGE_SHARE, MERGE_LEAST = 0.5, 1_000_000
+#: Bytes of delivered files in a batch when the whole table is streamed. Each batch sends the zones to all
+#: tasks again, so the number of batches should follow the bytes delivered and not the number of files.
+BATCH_BYTES = 1 << 30
 #: Merged tables: the last batch that each one holds, and where it lies.
 _MERGES = "epoch bigint, path string"
 
@@ -94,9 +97,12 @@ class LatestVersionStream:
         self._newest(merged, changes).write.mode("overwrite").parquet(path)
         self.spark.createDataFrame([(epoch, path)], _MERGES).coalesce(1).write.mode("append").parquet(f"{self.state_dir}/merges")
 
-    def start(self, checkpoint: str, files_per_trigger: int = 1, available_now: bool = True):
-        reader = (self.spark.readStream.schema(TB.SCHEMAS["yearly_deforestation"])
-                  .option("maxFilesPerTrigger", files_per_trigger))
+    def start(self, checkpoint: str, files_per_trigger: int = 1, available_now: bool = True,
+              bytes_per_trigger: int | None = None):
+        """Start the query. A batch takes ``files_per_trigger`` files, or files of ``bytes_per_trigger``
+        together where that is given."""
+        limit = ("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else ("maxFilesPerTrigger", files_per_trigger)
+        reader = self.spark.readStream.schema(TB.SCHEMAS["yearly_deforestation"]).option(*limit)
         if is_dir(self.spark, self.source_path):
             stream = reader.parquet(self.source_path)
         else:
