@@ -15,7 +15,7 @@ from canopy.operators import source as S
 from canopy.operators import spatial as SP
 from canopy.plans.store import Warehouse
 from canopy.sources import tables as TB
-from canopy.streaming.upsert import LatestVersionStream
+from canopy.streaming.upsert import BATCH_BYTES, LatestVersionStream
 
 CONTRIBUTION_SCHEMA = ("uid bigint, biome string, id_loi bigint, gid bigint, year int, "
                        "area double")
@@ -50,7 +50,7 @@ def stream(wh: Warehouse) -> LatestVersionStream:
 def run_to_completion(wh: Warehouse) -> DataFrame:
     """Process every delivered file, then return the totals."""
     s = stream(wh)
-    q = s.start(wh.path("stream_zone_totals/_checkpoint"))
+    q = s.start(wh.path("stream_zone_totals/_checkpoint"), bytes_per_trigger=BATCH_BYTES)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

@@ -89,3 +89,15 @@ def test_batches_only_append_until_changes_are_merged(spark):
     stream.add_batch(rows(_version(1, 5, 1.0), _version(2, 5, 4.0)), 2)           # the batch runs again
     stream.add_batch(rows(_version(2, 7, 3.0), _version(3, 1, 5.0)), 3)
     assert held() == [(1, 1.0), (1, 2.0), (2, 3.0), (2, 6.0), (3, 5.0), (3, 10.0)]
+
+
+def test_many_small_files_make_one_batch(spark, data_root):
+    src_root = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="stream-root-")
+    _copy_tables(spark, src_root, root)
+    TB.read_table(spark, src_root, "yearly_deforestation").repartition(6).write.parquet(f"{root}/yearly_deforestation.parquet")
+    for job, state in ((jobs.streaming_zone_totals, "stream_zone_totals"), (jobs.streaming_features, "stream_features")):
+        folder = tempfile.mkdtemp(prefix="wh-")
+        key = lambda rows: sorted(str([round(v, 9) if isinstance(v, float) else v for v in r]) for r in rows.collect())
+        assert key(job(spark, root, folder)) == key(job(spark, src_root, tempfile.mkdtemp(prefix="wh-")))
+        assert len(list(Path(folder, state, "changes").glob("epoch=*"))) == 1
