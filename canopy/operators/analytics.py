@@ -273,13 +273,17 @@ def clearing_fronts(polys: DataFrame, distance: float, cell_size: float = SP.POL
     so the rounds below are no more than there are years."""
     polys = session.cut_lineage(polys.select("uid", "biome", "year", "geom", "geom_area", *SP.BOX))
     half = distance / 2 * (1 + 1e-9)
-    grown = polys.select("uid", "biome", "year", *[(F.col(c) + (half if c.endswith("max") else -half)).alias(c) for c in SP.BOX])
-    pairs = SP.self_pairs(grown, cell_size, on=("biome",)).where("year <> b_year")
-    near = SP.with_shapes(pairs, polys).where(G.distance(F.col("geom"), F.col("b_geom")) <= distance)
-    first = F.col("year") < F.col("b_year")
-    steps = session.cut_lineage(near.select(F.when(first, F.col("uid")).otherwise(F.col("b_uid")).alias("from"),
-                                            F.when(first, F.col("b_uid")).otherwise(F.col("uid")).alias("uid")))
-    fronts = session.cut_lineage(polys.select("uid", F.col("year").alias("front_year")))
+    grown = polys.withColumns({c: F.col(c) + (half if c.endswith("max") else -half) for c in SP.BOX})
+    first = F.broadcast(polys.groupBy("biome").agg(F.min("year").alias("first")))
+    near = SP.gathered(grown.drop("geom_area"), cell_size, ["biome"]).join(first, "biome")
+    found = session.cut_lineage(near.select("first", F.inline(G.growth_steps(F.col("members"), F.col("place"), distance, F.col("first")))))
+    here = found.groupBy("uid").agg(F.min("front_year").alias("here"), F.min("first").alias("first"))
+    fronts = session.cut_lineage(polys.select("uid", "year").join(here, "uid", "left").select(
+        "uid", F.coalesce("here", "year").alias("front_year"), (F.col("here") > F.col("first")).alias("open")))
+    # A front of the first year stays; the others may still lead further back through other cells.
+    steps = session.cut_lineage(found.where(F.col("from").isNotNull()).select("from", "uid")
+                                .join(fronts.where("open").select("uid"), "uid", "left_semi"))
+    fronts = fronts.drop("open")
     while True:
         offered = (steps.join(fronts.withColumnRenamed("uid", "from"), "from")
                    .groupBy("uid").agg(F.min("front_year").alias("offered")))

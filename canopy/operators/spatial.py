@@ -188,17 +188,23 @@ FINE_SPAN = 4
 
 
 def crowded_cells(df: DataFrame, names, cell_size: float, on=(), target: int = CELL_TARGET,
-                  deepest: int = MAX_LEVEL) -> DataFrame:
+                  deepest: int = MAX_LEVEL, weight: F.Column | None = None) -> DataFrame:
     """Coarse cells (_gx, _gy, for each value of ``on``) with more than ``target`` boxes and the level,
-    ``_lvl``, to refine them to: a cell with n boxes is cut into 4^k with 4^k >= n / target. ``_used``
-    lists the levels that its boxes go to."""
+    ``_lvl``, to refine them to: a cell with n boxes is cut into 4^k with 4^k >= n / target, but not
+    finer than its boxes are wide on average, as each of them would then lie in very many cells.
+    ``_used`` lists the levels that its boxes go to. With ``weight`` a box counts as that many, shared out
+    over the cells under it."""
     x0, y0, x1, y1 = (F.col(n) for n in names)
     fits = F.floor(F.log2(F.lit(cell_size * FINE_SPAN) / F.greatest(x1 - x0, y1 - y0)))
     fits = F.greatest(F.lit(0), F.least(F.coalesce(fits, F.lit(deepest)), F.lit(deepest))).cast("int")
-    counts = (_cells(df.select(*on, *names, fits.alias("_fits")), names, cell_size)
+    side = F.least(F.greatest(x1 - x0, y1 - y0), F.lit(float(cell_size)))
+    under = F.greatest(F.lit(1.0), (x1 - x0) * (y1 - y0) / F.lit(float(cell_size) ** 2))
+    share = F.lit(1.0) if weight is None else weight / under
+    counts = (_cells(df.select(*on, *names, fits.alias("_fits"), side.alias("_side"), share.alias("_share")), names, cell_size)
               .groupBy(*on, F.col("_cx").alias("_gx"), F.col("_cy").alias("_gy"))
-              .agg(F.count(F.lit(1)).alias("_n"), F.collect_set("_fits").alias("_all")))
-    level = F.least(F.lit(deepest), F.greatest(F.lit(0), F.ceil(
+              .agg(F.sum("_share").alias("_n"), F.collect_set("_fits").alias("_all"), F.avg("_side").alias("_side")))
+    useful = F.coalesce(F.floor(F.log2(F.lit(float(cell_size)) / F.col("_side"))), F.lit(deepest))
+    level = F.least(F.lit(deepest), useful, F.greatest(F.lit(0), F.ceil(
         F.log(F.col("_n") / F.lit(float(target))) / F.log(F.lit(4.0))))).cast("int")
     found = (counts.where(F.col("_n") > target).withColumn("_lvl", level)
              .select(*on, "_gx", "_gy", "_lvl",
@@ -256,6 +262,34 @@ def self_pairs(polys: DataFrame, cell_size: float = POLYGON_CELL_SIZE, on=(),
             .drop("_lvl", "_met", "_cx", "_cy"))
 
 
+#: Polygons of a cell beyond which it is refined before polygons are gathered.
+GATHER_TARGET = 1024
+#: Polygons of a cell that are gathered at once; more are dealt to blocks, and each two blocks meet.
+GATHER_BLOCK = 4096
+
+
+def gathered(polys: DataFrame, cell_size: float = POLYGON_CELL_SIZE, on=(), block: int = GATHER_BLOCK) -> DataFrame:
+    """Polygons (uid, year, geom and box) gathered by grid cell as ``members``, with their ``place``.
+
+    A shape travels once for each cell under its box and not with every pair it is part of, which
+    are many more where polygons lie close. Cells are refined where they are crowded. Polygons that
+    share one spot cannot be parted that way: they are dealt to blocks by uid, and every two blocks
+    are gathered, so that no task holds them all."""
+    crowded = crowded_cells(polys, BOX, cell_size, on, GATHER_TARGET)
+    cell = [*on, "_lvl", "_cx", "_cy"]
+    full = (fine_cells(polys.select(*on, *BOX), BOX, cell_size, crowded, on).groupBy(*cell).count()
+            .where(F.col("count") > block).select(*cell, F.ceil(F.col("count") / block).cast("int").alias("_blocks")))
+    rows = (fine_cells(polys, BOX, cell_size, crowded, on).join(broadcast_if_small(session.cut_lineage(full)), cell, "left")
+            .withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+            .withColumn("_block", F.pmod(F.xxhash64("uid"), "_blocks").cast("int"))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))))
+    member = F.struct("uid", "year", F.col("_block").alias("block"), *BOX, "geom")
+    pair = [F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high")]
+    groups = rows.groupBy(*cell, *pair).agg(F.collect_list(member).alias("members")).where(F.size("members") > 1)
+    size = F.lit(float(cell_size)) / F.pow(F.lit(2.0), F.col("_lvl"))
+    return groups.select(*on, "members", F.struct(size.alias("size"), "_cx", "_cy", "_low", "_high").alias("place"))
+
+
 def with_shapes(pairs: DataFrame, polys: DataFrame) -> DataFrame:
     """Attach ``geom`` and ``b_geom`` to pairs of ``uid`` and ``b_uid``, so that a shape travels
     once per pair found and not once per grid cell. ``polys`` has one row per uid."""

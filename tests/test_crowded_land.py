@@ -38,3 +38,11 @@ def test_union_of_small_shapes_and_one_with_many_points(spark):
     alone = df.where(G.area(F.col("geom")) > 0.01).agg(G.area(G.union_agg(F.col("geom")))).first()[0]
     both = df.agg(G.area(G.union_agg(F.col("geom")))).first()[0]
     assert abs(both - alone - 100 * 0.0001) < 1e-12
+
+
+def test_fronts_follow_chains_across_cells(spark):
+    # Each polygon lies near the one of the year before; the last one is far from all.
+    rows = [(k, 2001 + k, square(0.01 + 0.1 * k, 0.1, 0.095)) for k in range(12)] + [(50, 2009, square(5, 5, 0.1))]
+    rows.append((51, 2000, square(9, 9, 0.1)))
+    got = {(r.year, r.front_year, r.polygons) for r in A.clearing_fronts(polygons(spark, rows), 0.01).collect()}
+    assert got == {(2001 + k, 2001, 1) for k in range(12)} | {(2009, 2009, 1), (2000, 2000, 1)}
