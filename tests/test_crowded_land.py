@@ -46,3 +46,11 @@ def test_fronts_follow_chains_across_cells(spark):
     rows.append((51, 2000, square(9, 9, 0.1)))
     got = {(r.year, r.front_year, r.polygons) for r in A.clearing_fronts(polygons(spark, rows), 0.01).collect()}
     assert got == {(2001 + k, 2001, 1) for k in range(12)} | {(2009, 2009, 1), (2000, 2000, 1)}
+
+
+def test_cells_are_refined_for_shapes_with_many_points(spark):
+    polys = polygons(spark, [(1, 2010, star(4000)), (2, 2011, square(0.05, 0.05, 0.02))])
+    by_size = SP.crowded_cells(polys, SP.BOX, 0.25, ["biome"], 4096, 5, F.length("geom"))
+    assert by_size.count() > 0 and SP.crowded_cells(polys, SP.BOX, 0.25, ["biome"], 4096, 5).count() == 0
+    rows = {r.year: r for r in A.clearing_increment(polys).collect()}
+    assert rows[2011].new_area < 1e-12 and abs(rows[2011].repeat_area - 0.0004) < 1e-12
