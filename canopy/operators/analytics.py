@@ -398,10 +398,8 @@ def polygon_clusters(polys: DataFrame, cell_size: float = SP.POLYGON_CELL_SIZE,
     the final label is the smallest uid of the component."""
     polys = session.cut_lineage(polys.select("uid", "biome", "year", "geom", "geom_area", *SP.BOX))
     nodes = polys.select("uid", "biome", "year", "geom_area")
-    pairs = SP.self_pairs(polys.select("uid", "biome", "year", *SP.BOX), cell_size,
-                          on=("biome", "year"))
-    edges = SP.with_shapes(pairs, polys).where(F.size(G.relate(F.col("geom"), F.col("b_geom"))) > 0).select(
-        F.col("uid").alias("src"), F.col("b_uid").alias("dst"))
+    cells = SP.gathered(polys.drop("geom_area"), cell_size, ["biome", "year"])
+    edges = session.cut_lineage(cells.select(F.inline(G.touch_links(F.col("members"), F.col("place")))))
     edges = session.cut_lineage(edges.unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
     labels = session.cut_lineage(

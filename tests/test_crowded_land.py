@@ -54,3 +54,11 @@ def test_cells_are_refined_for_shapes_with_many_points(spark):
     assert by_size.count() > 0 and SP.crowded_cells(polys, SP.BOX, 0.25, ["biome"], 4096, 5).count() == 0
     rows = {r.year: r for r in A.clearing_increment(polys).collect()}
     assert rows[2011].new_area < 1e-12 and abs(rows[2011].repeat_area - 0.0004) < 1e-12
+
+
+def test_shapes_are_not_copied_for_every_pair(spark):
+    polys = polygons(spark, [(k, 2001 + k % 20, square(0.1 + k * 1e-5, 0.1, 0.02)) for k in range(200)])
+    members = SP.gathered(polys.drop("geom_area"), on=("biome",)).agg(F.sum(F.size("members"))).first()[0]
+    assert members <= 4 * 200
+    assert {(r.cluster, r.size) for r in A.polygon_clusters(polys).collect()} == {(k, 10) for k in range(20)}
+    assert {r.front_year for r in A.clearing_fronts(polys, 0.01).collect()} == {2001}
