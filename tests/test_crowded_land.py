@@ -40,14 +40,6 @@ def test_union_of_small_shapes_and_one_with_many_points(spark):
     assert abs(both - alone - 100 * 0.0001) < 1e-12
 
 
-def test_fronts_follow_chains_across_cells(spark):
-    # Each polygon lies near the one of the year before; the last one is far from all.
-    rows = [(k, 2001 + k, square(0.01 + 0.1 * k, 0.1, 0.095)) for k in range(12)] + [(50, 2009, square(5, 5, 0.1))]
-    rows.append((51, 2000, square(9, 9, 0.1)))
-    got = {(r.year, r.front_year, r.polygons) for r in A.clearing_fronts(polygons(spark, rows), 0.01).collect()}
-    assert got == {(2001 + k, 2001, 1) for k in range(12)} | {(2009, 2009, 1), (2000, 2000, 1)}
-
-
 def test_cells_are_refined_for_shapes_with_many_points(spark):
     polys = polygons(spark, [(1, 2010, star(4000)), (2, 2011, square(0.05, 0.05, 0.02))])
     by_size = SP.crowded_cells(polys, SP.BOX, 0.25, ["biome"], 4096, 5, F.length("geom"))
@@ -56,9 +48,27 @@ def test_cells_are_refined_for_shapes_with_many_points(spark):
     assert rows[2011].new_area < 1e-12 and abs(rows[2011].repeat_area - 0.0004) < 1e-12
 
 
+def test_each_pair_of_a_crowded_spot_is_met_once_and_shapes_travel_in_blocks(spark):
+    rows = [(k, 2001 + k % 3, square(0.1 + k * 1e-5, 0.1, 0.02)) for k in range(60)]
+    polys = polygons(spark, rows).drop("geom_area")
+    groups = SP.gathered(polys, on=("biome",), block=16).cache()
+    assert groups.agg(F.max(F.size("members"))).first()[0] < 60
+    pairs = groups.select(F.inline(G.overlaps(F.col("members"), F.col("place")))).select("uid_a", "uid_b").collect()
+    assert len(pairs) == 60 * 59 // 2 == len({frozenset(p) for p in pairs})
+
+
 def test_shapes_are_not_copied_for_every_pair(spark):
     polys = polygons(spark, [(k, 2001 + k % 20, square(0.1 + k * 1e-5, 0.1, 0.02)) for k in range(200)])
     members = SP.gathered(polys.drop("geom_area"), on=("biome",)).agg(F.sum(F.size("members"))).first()[0]
     assert members <= 4 * 200
+    assert A.overlapping_polygons(polys).count() == 20 * 10 * 9 // 2
     assert {(r.cluster, r.size) for r in A.polygon_clusters(polys).collect()} == {(k, 10) for k in range(20)}
     assert {r.front_year for r in A.clearing_fronts(polys, 0.01).collect()} == {2001}
+
+
+def test_fronts_follow_chains_across_cells(spark):
+    # Each polygon lies near the one of the year before; the last one is far from all.
+    rows = [(k, 2001 + k, square(0.01 + 0.1 * k, 0.1, 0.095)) for k in range(12)] + [(50, 2009, square(5, 5, 0.1))]
+    rows.append((51, 2000, square(9, 9, 0.1)))
+    got = {(r.year, r.front_year, r.polygons) for r in A.clearing_fronts(polygons(spark, rows), 0.01).collect()}
+    assert got == {(2001 + k, 2001, 1) for k in range(12)} | {(2009, 2009, 1), (2000, 2000, 1)}
