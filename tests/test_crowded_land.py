@@ -72,3 +72,16 @@ def test_fronts_follow_chains_across_cells(spark):
     rows.append((51, 2000, square(9, 9, 0.1)))
     got = {(r.year, r.front_year, r.polygons) for r in A.clearing_fronts(polygons(spark, rows), 0.01).collect()}
     assert got == {(2001 + k, 2001, 1) for k in range(12)} | {(2009, 2009, 1), (2000, 2000, 1)}
+
+
+def test_jagged_shapes_with_holes_are_cut_without_loss(spark):
+    # Corners at 0 lie on the first cut; the hole is crossed by it.
+    hole = "(-0.1 -0.05,0.15 -0.05,0.15 0.07,-0.1 0.07,-0.1 -0.05)"
+    shapes = [star(3000), star(3001), star(3001)[:-1] + "," + hole + ")"]
+    df = spark.createDataFrame(list(enumerate(shapes)), "id int, w string").select("id", G.from_text(F.col("w")).alias("geom"))
+    whole = {r.id: r.area for r in df.select("id", G.area(F.col("geom")).alias("area")).collect()}
+    pieces = df.select("id", F.explode(G.subdivide(F.col("geom"), 64)).alias("p")).select("id", "p", G.describe(F.col("p")).alias("i")).cache()
+    assert pieces.where("i.vertices > 64 or not i.valid").isEmpty()
+    for r in pieces.groupBy("id").agg(F.sum("i.area").alias("area"), G.union_agg(F.col("p")).alias("u")).select(
+            "id", "area", G.area(F.col("u")).alias("once")).collect():
+        assert abs(r.area - whole[r.id]) < 1e-12 and abs(r.once - whole[r.id]) < 1e-9
