@@ -85,3 +85,10 @@ def test_jagged_shapes_with_holes_are_cut_without_loss(spark):
     for r in pieces.groupBy("id").agg(F.sum("i.area").alias("area"), G.union_agg(F.col("p")).alias("u")).select(
             "id", "area", G.area(F.col("u")).alias("once")).collect():
         assert abs(r.area - whole[r.id]) < 1e-12 and abs(r.once - whole[r.id]) < 1e-9
+
+
+def test_measuring_a_shape_does_not_test_its_validity(spark):
+    df = spark.createDataFrame([(star(100),)], "w string").select(G.from_text(F.col("w")).alias("geom"))
+    r = df.select(G.measure(F.col("geom")).alias("m"), G.describe(F.col("geom")).alias("d")).first()
+    assert r.m.valid is None and r.d.valid
+    assert {k: v for k, v in r.m.asDict().items() if k != "valid"} == {k: v for k, v in r.d.asDict().items() if k != "valid"}
