@@ -19,6 +19,8 @@ from canopy.sources import tables as TB
 
 #: Default vertex cap of a piece (ring closing points included).
 MAX_VERTICES = 256
+#: Staged polygons that a task cuts into pieces.
+SUBDIVIDE_ROWS = 10_000
 
 
 def subdivide(staged: DataFrame, max_vertices: int = MAX_VERTICES) -> DataFrame:
@@ -87,6 +89,9 @@ def stage(wh: Warehouse, jobs: DataFrame, max_vertices: int = MAX_VERTICES) -> d
     written = wh.staged().join(
         F.broadcast(wh.spark.createDataFrame(keys, "biome string, year int")), ["biome", "year"],
         "left_semi")
+    # Few polygons take most of the time and lie together in files, so they are dealt out evenly.
+    tasks = max(4 * wh.spark.sparkContext.defaultParallelism, sum(staged_counts.values()) // SUBDIVIDE_ROWS)
+    written = written.repartition(tasks) if sum(staged_counts.values()) > SUBDIVIDE_ROWS else written
     pieces = session.cut_lineage(
         piece_ids(subdivide(written, max_vertices)).select(*TB.PIECES_SCHEMA.names))
     piece_counts = {(r.biome, r.year): r["count"]
