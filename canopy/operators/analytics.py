@@ -193,22 +193,32 @@ def tiling_check(polys: DataFrame, shapes: DataFrame,
 
 #: Cells in which the parts of a zone are united first, and how many of them, along a side, next.
 UNION_CELL, UNION_STEP = 0.25, 8
+#: Bytes of a part that is united only with the whole zone.
+UNION_LARGE = 16 * 1024
 
 
 def dissolve(polys: DataFrame, shapes: DataFrame,
              cell_size: float = SP.ZONE_CELL_SIZE) -> DataFrame:
-    """Union per zone and year of the polygons' parts inside the zone. Neighbours are united first:
-    parts of one cell, then the cells of a block, then the blocks of the zone."""
+    """Union per zone and year of the polygons' parts inside the zone."""
     over = SP.overlay_pairs(SP.zone_candidates(polys.select("uid", "year", "geom", *SP.BOX),
                                                shapes, cell_size)).where(F.col("area") > 0)
-    parts = over.select("gid", "year", F.col("ogeom").alias("part"), F.lit(1).cast("long").alias("n"),
-                        F.floor(F.col("xmin") / UNION_CELL).alias("cx"), F.floor(F.col("ymin") / UNION_CELL).alias("cy"))
-    for cell in (["cx", "cy"], [F.floor(F.col(c) / UNION_STEP).alias(c) for c in ("cx", "cy")], []):
-        parts = parts.groupBy("gid", "year", *cell).agg(G.union_agg(F.col("part")).alias("part"), F.sum("n").alias("n"))
+    parts = united(over.select("gid", "year", F.col("ogeom").alias("part"), "xmin", "ymin"))
     return parts.select("gid", "year", F.col("part").alias("geom"), G.area(F.col("part")).alias("area"),
                         F.col("n").alias("polygons"))
 
 
+def united(parts: DataFrame) -> DataFrame:
+    """Union of the parts of each zone and year, and their number. Neighbours are united first: parts of
+    one cell, then the cells of a block, then the blocks of the zone. Parts with very many points wait for
+    the last step, as every union that they are in compares all their edges anew."""
+    alone = F.when(F.length("part") > UNION_LARGE, F.xxhash64("part"))
+    parts = parts.select("gid", "year", "part", F.lit(1).cast("long").alias("n"), alone.alias("alone"),
+                         F.floor(F.col("xmin") / UNION_CELL).alias("cx"), F.floor(F.col("ymin") / UNION_CELL).alias("cy"))
+    for cell in (["alone", "cx", "cy"], ["alone", *[F.floor(F.col(c) / UNION_STEP).alias(c) for c in ("cx", "cy")]], []):
+        parts = parts.groupBy("gid", "year", *cell).agg(G.union_agg(F.col("part")).alias("part"), F.sum("n").alias("n"))
+    return parts
+
+
 def cross_layer_area(polys: DataFrame, zone: DataFrame, zone_layer: DataFrame, layer_a: int, layer_b: int,
                      cell_size: float = SP.ZONE_CELL_SIZE) -> DataFrame:
     """Cleared area and polygons per biome, year and pair of zones of two layers that share area.

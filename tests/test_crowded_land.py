@@ -74,6 +74,21 @@ def test_fronts_follow_chains_across_cells(spark):
     assert got == {(2001 + k, 2001, 1) for k in range(12)} | {(2009, 2009, 1), (2000, 2000, 1)}
 
 
+def test_shapes_with_very_many_points_are_united_once_with_the_whole_zone(spark):
+    # Stars beside each other and squares around them: every place counts once.
+    rows = [(1, 2010, star(1200)), *[(k, 2010, square(-0.3 + k * 0.01, -0.3, 0.02)) for k in range(2, 60)],
+            (60, 2010, square(-0.05, -0.05, 0.1))]
+    parts = polygons(spark, rows).select(F.lit(7).alias("gid"), "year", F.col("geom").alias("part"), "xmin", "ymin")
+    assert parts.where(F.length("part") > A.UNION_LARGE).count() == 1
+    got = A.united(parts).select("n", G.area(F.col("part")).alias("area"), G.describe(F.col("part")).alias("i")).collect()
+    strip = (0.02 + 57 * 0.01) * 0.02
+    star_area = spark.createDataFrame([(star(1200),)], "w string").select(G.area(G.from_text("w"))).first()[0]
+    shared = (spark.createDataFrame([(star(1200), "POLYGON((-0.28 -0.3,0.31 -0.3,0.31 -0.28,-0.28 -0.28,-0.28 -0.3))")], "a string, b string")
+              .select(G.area(G.intersection_polygons(G.from_text("a"), G.from_text("b")))).first()[0])
+    assert len(got) == 1 and got[0].n == 60 and got[0].i.valid
+    assert abs(got[0].area - (star_area + strip - shared)) < 1e-9
+
+
 def test_jagged_shapes_with_holes_are_cut_without_loss(spark):
     # Corners at 0 lie on the first cut; the hole is crossed by it.
     hole = "(-0.1 -0.05,0.15 -0.05,0.15 0.07,-0.1 0.07,-0.1 -0.05)"
