@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.llm import words as W
-from canopy.llm.components import components
+from canopy.llm.components import components, led_to_smallest
 from canopy.session import cut_lineage
 
 SIZE = 5                    # words of an n-gram
@@ -153,7 +153,7 @@ def _map_texts(docs: DataFrame, columns: list[str], per_text, schema: pa.Schema,
 
 
 def _shared_groups(docs: DataFrame) -> DataFrame:
-    """Pairs of set codes that follow each other among those with the same signature."""
+    """Pairs of each set code and the smallest one with the same signature."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in W.blocks(batch, "text"):
@@ -164,12 +164,13 @@ def _shared_groups(docs: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(signed)), pa.array(codes)], names=["sign", "code"])
 
     signed = docs.select("text").mapInArrow(sign, "sign long, code long")
-    before = F.lag("code").over(Window.partitionBy("sign").orderBy("code"))
-    return signed.withColumn("other", before).where("other <> code").select("code", "other").distinct()
+    # Stars are joined into connected sets in far fewer steps than chains.
+    least = F.first("code").over(Window.partitionBy("sign").orderBy("code"))
+    return signed.withColumn("other", least).where("other <> code").select("code", "other")
 
 
 def _verified(docs: DataFrame, profile: DataFrame, met: DataFrame) -> DataFrame:
-    """Alike pairs of set codes among the connected sets in ``met`` (node, root)."""
+    """Pairs of set codes that connect what alike pairs do, among the connected sets in ``met`` (node, root)."""
     first = profile.groupBy("code").agg(F.min("row_key").alias("row_key"), F.first("classes").alias("classes"))
     # What fits one tree stays together; only larger sets are split by size, which sends members twice.
     large = met.groupBy("root").count().where(F.col("count") > _MEMBERS).select("root", F.lit(True).alias("large"))
@@ -193,7 +194,7 @@ def _verified(docs: DataFrame, profile: DataFrame, met: DataFrame) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(group: dict[int, bytes]) -> list[tuple[int, int]]:
             codes = list(group)
-            return [(codes[i], codes[j]) for i, j in links([np.frombuffer(group[c], np.uint64) for c in codes])]
+            return led_to_smallest((codes[i], codes[j]) for i, j in links([np.frombuffer(group[c], np.uint64) for c in codes]))
 
         tree, group = None, {}
         for batch in batches:

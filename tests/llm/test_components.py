@@ -36,3 +36,12 @@ def test_edges_of_a_busy_node_stay_apart(spark):
     out = C._with_least(edges.repartition(16), C.cut_lineage(least), 20_000)
     per_task = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
     assert out.count() == 20_000 and max(per_task) < 5_000
+
+
+def test_long_chains_are_settled_in_few_steps(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(C, "cut_lineage", lambda rows, cut=C.cut_lineage: written.append(1) or cut(rows))
+    numbers = random.Random(3).sample(range(10 ** 6), 5000)
+    edges = spark.createDataFrame(list(zip(numbers, numbers[1:])), "a long, b long").repartition(16)
+    assert C.components(edges).groupBy("root").count().collect() == [(min(numbers), 5000)]
+    assert len(written) <= 20
